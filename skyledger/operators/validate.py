@@ -128,3 +128,74 @@ __all__ = [
     "require_fields",
     "validate_messages",
 ]
+
+
+# Reference SQL (DuckDB, over a view named ``topic_messages``) giving each
+# record's validation reason by the same rules, written independently of the
+# Spark code above with DuckDB's JSON functions.
+_INT32 = "-2147483648 AND 2147483647"
+_INT64 = "-9223372036854775808 AND 9223372036854775807"
+
+
+def _sql_int(path: str, bounds: str, doc: str = "doc") -> str:
+    text = f"json_extract_string({doc}, '{path}')"
+    return (
+        f"((json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT') "
+        f"OR (json_type({doc}, '{path}') = 'VARCHAR' AND regexp_full_match({text}, '-?[0-9]+'))) "
+        f"AND TRY_CAST({text} AS HUGEINT) BETWEEN {bounds})"
+    )
+
+
+def _sql_leaf(path: str, kind: str) -> str:
+    p = "$." + path
+    if kind == "number":
+        return f"(json_type(doc, '{p}') IN ('BIGINT', 'UBIGINT', 'DOUBLE'))"
+    if kind == "int32":
+        return _sql_int(p, _INT32)
+    if kind == "int64":
+        return _sql_int(p, _INT64)
+    return f"(json_type(doc, '{p}') = 'VARCHAR')"
+
+
+def _reasons_sql() -> str:
+    from skyledger.operators.observations import REQUIRED_LEAVES
+
+    present = " AND ".join(f"json_exists(doc, '$.{k}')" for k in REQUIRED_FIELDS)
+    leaves = " AND ".join(_sql_leaf(p, k) for p, k, _ in REQUIRED_LEAVES)
+    element = (
+        f"{_sql_int('$.id', _INT32, 'e')} AND json_type(e, '$.main') = 'VARCHAR' "
+        "AND json_type(e, '$.description') = 'VARCHAR'"
+    )
+    weather = (
+        "(json_type(doc, '$.weather') = 'ARRAY' AND json_array_length(doc, '$.weather') > 0 "
+        f"AND list_bool_and(list_transform(json_extract(doc, '$.weather[*]'), lambda e: {element})))"
+    )
+    return f"""
+WITH records AS (
+    SELECT "partition", "offset", any_value(value) AS value, any_value("timestamp") AS ts
+    FROM topic_messages GROUP BY "partition", "offset"
+), decoded AS (
+    SELECT "partition", "offset", value, ts, CASE WHEN value IS NOT NULL THEN try(decode(value)) END AS body
+    FROM records
+), parsed AS (
+    SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) AND trim(body, ' ' || chr(9) || chr(10) || chr(13)) <> ''
+                   THEN body::JSON END AS doc
+    FROM decoded
+)
+SELECT "partition", "offset",
+    CASE WHEN body IS NULL THEN 'bad_encoding'
+         WHEN doc IS NULL THEN 'malformed_json'
+         WHEN json_type(doc) <> 'OBJECT' OR NOT ({present}) THEN 'missing_field'
+         WHEN NOT coalesce({leaves} AND {weather}, false) THEN 'invalid_value'
+    END AS reason
+FROM parsed
+"""
+
+
+MESSAGE_REASONS_SQL = _reasons_sql()
+
+# Accepted records numbered 1, 2, 3 in (partition, offset) order.
+RAW_IDS_SQL = f"""
+SELECT "partition", "offset", row_number() OVER (ORDER BY "partition", "offset") AS id
+FROM ({MESSAGE_REASONS_SQL}) WHERE reason IS NULL
+"""

@@ -54,6 +54,7 @@ from skyledger.plans.warehouse import (
     _now,
 )
 from skyledger.schemas import RAW_COLUMNS, REQUIRED_FIELDS
+from skyledger.sources.topic import shuffle_partitions
 
 # Largest bucket-base table (one row per topic partition and offset bucket)
 # that is broadcast to every task.
@@ -117,8 +118,22 @@ def _broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def bucket_width_for(records: int, partitions: int, max_width: int = DEFAULT_BUCKET_WIDTH) -> int:
+    """Offset bucket width giving about four buckets per shuffle partition.
+
+    More buckets than partitions keep the hash spread even; the width is
+    capped so no bucket exceeds ``max_width`` records, and the bucket table
+    stays at about ``4 * partitions`` rows.
+    """
+    return int(max(1, min(max_width, -(-records // (4 * max(partitions, 1))))))
+
+
 def stage_messages(
-    messages: DataFrame, landed: DataFrame, zone: str = INGEST_ZONE, bucket_width: int = DEFAULT_BUCKET_WIDTH
+    messages: DataFrame,
+    landed: DataFrame,
+    zone: str = INGEST_ZONE,
+    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Deduplicate, validate, stamp and rank a batch of records (lazy; see module docs).
 
@@ -133,7 +148,10 @@ def stage_messages(
         F.lit(None).cast("timestamp").alias("timestamp"), F.lit(0).alias("_src"),
     )
     both = rows.unionByName(marks).withColumn("_bucket", F.floor(F.col("offset") / F.lit(bucket_width)))
-    clustered = both.repartition("partition", "_bucket")
+    # An explicit count: adaptive execution must not coalesce this shuffle,
+    # since the JSON parsing runs after it.
+    n = partitions or shuffle_partitions(messages.sparkSession)
+    clustered = both.repartition(n, "partition", "_bucket")
     per_record = Window.partitionBy("partition", "_bucket", "offset").orderBy("_src")
     fresh = clustered.withColumn("_rn", F.row_number().over(per_record)).where(
         (F.col("_rn") == 1) & (F.col("_src") == 1)
@@ -209,7 +227,7 @@ def load_messages(
     source_batch_id: int,
     zone: str = INGEST_ZONE,
     load_ts: datetime | None = None,
-    bucket_width: int = DEFAULT_BUCKET_WIDTH,
+    bucket_width: int | None = None,
     after_write: Callable[[str], None] | None = None,
     star: bool = True,
 ) -> LoadResult:
@@ -225,8 +243,10 @@ def load_messages(
     spark = wh.spark
     ranges_df = _offset_ranges(messages)
     ranges = ranges_df.collect()
+    partitions = shuffle_partitions(spark)
+    width = bucket_width or bucket_width_for(sum(r["records"] for r in ranges), partitions)
     staged_path = wh.staging(batch.batch_id)
-    stage_messages(messages, _landed_keys(batch, ranges), zone, bucket_width).write.parquet(staged_path)
+    stage_messages(messages, _landed_keys(batch, ranges), zone, width, partitions).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
 
     rejects = staged.where(F.col("reason").isNotNull()).select("value", "partition", "offset", "timestamp", "reason")

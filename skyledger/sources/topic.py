@@ -31,6 +31,21 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool =
     )
 
 
-def read_messages(topic: DataFrame) -> DataFrame:
-    """One row per record, as delivered; nothing decoded or dropped."""
-    return topic.dropDuplicates(["partition", "offset"]).select("value", "partition", "offset", "timestamp")
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def read_messages(topic: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per record, as delivered; nothing decoded or dropped.
+
+    Copies are removed after an explicit hash repartition on the record key.
+    An explicit partition count keeps adaptive execution from coalescing the
+    (small, before parsing) shuffle into a few tasks, so the JSON work that
+    follows stays spread over the cluster.
+    """
+    n = partitions or shuffle_partitions(topic.sparkSession)
+    return (
+        topic.repartition(n, "partition", "offset")
+        .dropDuplicates(["partition", "offset"])
+        .select("value", "partition", "offset", "timestamp")
+    )
