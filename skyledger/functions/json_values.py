@@ -131,8 +131,15 @@ def compute_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
 
     Predicate pushdown substitutes a column's definition into every filter
     that mentions it; for a JSON parse referenced by dozens of leaf readers
-    that would re-parse the body for each of them. Producing the columns from a
-    one-element ``inline`` generator keeps them as plain attributes that
-    filters cannot be pushed beneath.
+    that would re-parse the body for each of them. The columns are computed in
+    an ordinary projection (where shared subexpressions are evaluated once)
+    and then passed through a one-element ``inline`` generator, which keeps
+    them as plain attributes that filters cannot be pushed beneath.
     """
-    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+    temp = {n: f"_once_{n}" for n in columns}
+    computed = df.select("*", *[c.alias(temp[n]) for n, c in columns.items()])
+    fenced = computed.select(
+        *[F.col(c) for c in df.columns],
+        F.inline(F.array(F.struct(*[F.col(temp[n]).alias(n) for n in columns]))),
+    )
+    return fenced

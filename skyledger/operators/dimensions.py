@@ -236,3 +236,30 @@ def natural_key_text(dim: Dimension) -> Column:
         else:
             parts.append(col.cast("string"))
     return F.concat_ws("|", *parts)
+
+
+# Reference SQL (DuckDB, over ``topic_messages``) for three dimensions of a
+# load into an empty warehouse: distinct natural keys numbered by first arrival.
+def _first_arrival_sql(key_exprs: dict[str, str], surrogate: str) -> str:
+    from skyledger.operators.validate import ACCEPTED_DOCS_SQL
+
+    keys = ", ".join(f"{expr} AS {name}" for name, expr in key_exprs.items())
+    names = ", ".join(key_exprs)
+    return f"""
+WITH acc AS ({ACCEPTED_DOCS_SQL}),
+keyed AS (SELECT id, {keys} FROM acc)
+SELECT row_number() OVER (ORDER BY min(id)) AS {surrogate}, {names}
+FROM keyed GROUP BY {names}
+"""
+
+
+DIM_CLOUDS_SQL = _first_arrival_sql(
+    {"clouds": "TRY_CAST(json_extract_string(doc, '$.clouds.all') AS INTEGER)"}, "clouds_id"
+)
+DIM_TIMEZONE_SQL = _first_arrival_sql(
+    {"timezone": "TRY_CAST(json_extract_string(doc, '$.timezone') AS INTEGER)"}, "timezone_id"
+)
+DIM_TIMEZONE_NAME_SQL = _first_arrival_sql(
+    {"name": "json_extract_string(doc, '$.name')", "country": "json_extract_string(doc, '$.sys.country')"},
+    "timezone_name_id",
+)

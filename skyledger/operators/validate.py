@@ -157,7 +157,7 @@ def _sql_leaf(path: str, kind: str) -> str:
     return f"(json_type(doc, '{p}') = 'VARCHAR')"
 
 
-def _reasons_sql() -> str:
+def _reasons_sql(with_doc: bool = False) -> str:
     from skyledger.operators.observations import REQUIRED_LEAVES
 
     present = " AND ".join(f"json_exists(doc, '$.{k}')" for k in REQUIRED_FIELDS)
@@ -187,13 +187,19 @@ SELECT "partition", "offset",
          WHEN doc IS NULL THEN 'malformed_json'
          WHEN json_type(doc) <> 'OBJECT' OR NOT ({present}) THEN 'missing_field'
          WHEN NOT coalesce({leaves} AND {weather}, false) THEN 'invalid_value'
-    END AS reason
+    END AS reason{", doc, ts" if with_doc else ""}
 FROM parsed
 """
 
 
 MESSAGE_REASONS_SQL = _reasons_sql()
 
+# Accepted records with their parsed document and raw id, for the dimension SQL.
+ACCEPTED_DOCS_SQL = f"""
+SELECT doc, ts, row_number() OVER (ORDER BY "partition", "offset") AS id
+FROM ({_reasons_sql(with_doc=True)}) WHERE reason IS NULL
+"""
+
 # Accepted records numbered 1, 2, 3 in (partition, offset) order.
 RAW_IDS_SQL = f"""
 SELECT "partition", "offset", row_number() OVER (ORDER BY "partition", "offset") AS id

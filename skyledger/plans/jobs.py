@@ -19,6 +19,7 @@ from skyledger.operators import raw as RAW_OPS
 from skyledger.operators.facts import rows_after_mark
 from skyledger.operators.observations import OBSERVATION_COLUMNS
 from skyledger.plans import approx as A
+from skyledger.plans import models as M
 from skyledger.plans import reports as R
 from skyledger.plans import topic_reports as T
 from skyledger.sources import fetch as FETCH
@@ -481,3 +482,18 @@ def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def produce_observations(spark: SparkSession, folder: str) -> DataFrame:
     return produce(spark, folder)[0]
+
+
+# -- learned models ---------------------------------------------------------------
+
+def condition_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    return M.condition_classifier(accepted(spark, folder))
+
+
+def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-hour forecast per place from usable history rows and accepted topic messages."""
+    from skyledger.operators.raw import with_raw_checks
+
+    cols = ["name", "sys_country", "dt", "main_temp"]
+    history = with_raw_checks(read_table(spark, folder, "weather_history")).where("usable").select(*cols)
+    return M.temperature_forecast(history.unionByName(accepted(spark, folder).select(*cols)))

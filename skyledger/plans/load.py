@@ -114,8 +114,9 @@ class _Batch:
         return LoadResult(self.batch_id, False, {t: n for t, (n, _, _) in self.counts.items()})
 
 
-def _broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if df.count() <= max_rows else df
+def _bucket_count_bound(ranges: list, width: int) -> int:
+    """Upper bound on the number of (partition, offset bucket) pairs of a batch."""
+    return sum(r["max_offset"] // width - r["min_offset"] // width + 1 for r in ranges)
 
 
 def bucket_width_for(records: int, partitions: int, max_width: int = DEFAULT_BUCKET_WIDTH) -> int:
@@ -172,11 +173,18 @@ def stage_messages(
     )
 
 
-def number_staged(staged: DataFrame, raw_last: int) -> DataFrame:
-    """Accepted staged records with raw ids ``raw_last + 1, ...`` in (partition, offset) order."""
+def number_staged(staged: DataFrame, raw_last: int, buckets_bound: int) -> DataFrame:
+    """Accepted staged records with raw ids ``raw_last + 1, ...`` in (partition, offset) order.
+
+    The bucket-base table has at most ``buckets_bound`` rows (known from the
+    batch's offset ranges), so it is broadcast when that bound is small and
+    joined by shuffle otherwise.
+    """
     accepted = staged.where(F.col("reason").isNull())
     sizes = accepted.groupBy("partition", "_bucket").agg(F.max("_local").alias("_n"))
-    bases = _broadcast_if_bounded(bucket_bases(sizes, ["partition", "_bucket"], "_n", raw_last), MAX_BROADCAST_BUCKETS)
+    bases = bucket_bases(sizes, ["partition", "_bucket"], "_n", raw_last)
+    if buckets_bound <= MAX_BROADCAST_BUCKETS:
+        bases = F.broadcast(bases)
     return accepted.join(bases, ["partition", "_bucket"]).withColumn("id", F.col("_base") + F.col("_local"))
 
 
@@ -253,7 +261,7 @@ def load_messages(
     batch.write(REJECTS_TABLE, rejects)
 
     raw_last = batch.state.key(RAW_TABLE)
-    numbered = number_staged(staged, raw_last)
+    numbered = number_staged(staged, raw_last, _bucket_count_bound(ranges, width))
     raw = numbered.select(
         "id", "date_downloads", "time_downloads",
         *[F.col(f"raw_{k}").alias(k) for k in RAW_COLUMNS if k not in ("id", "date_downloads", "time_downloads")],

@@ -260,4 +260,33 @@ def history_validation(history: DataFrame) -> DataFrame:
     return with_raw_checks(history).where(~F.col("usable")).select("id", "problems")
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("DataFrame", "Window", "F", "J")]
+# Reference SQL (DuckDB, over a view ``topic_messages``) for delivery reports.
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT "partition", "offset" FROM topic_messages),
+n AS (SELECT "partition", "offset", lead("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS nxt FROM o)
+SELECT "partition", "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt - "offset" > 1
+"""
+
+REDELIVERED_MESSAGES_SQL = """
+SELECT "partition", "offset", count(*) AS copies,
+    (count(value) = 0 OR (count(value) = count(*) AND min(value) = max(value)))
+        AND min("timestamp") = max("timestamp") AS identical
+FROM topic_messages GROUP BY "partition", "offset" HAVING count(*) > 1
+"""
+
+DUPLICATE_PAYLOADS_SQL = """
+WITH r AS (
+    SELECT "partition", "offset", any_value(value) AS value, any_value("timestamp") AS ts
+    FROM topic_messages GROUP BY "partition", "offset"
+), g AS (
+    SELECT value, count(*) AS copies, max(ts) AS last_timestamp FROM r
+    WHERE value IS NOT NULL GROUP BY value HAVING count(*) > 1
+), f AS (
+    SELECT value, "partition", "offset",
+        row_number() OVER (PARTITION BY value ORDER BY "partition", "offset") AS rn
+    FROM r WHERE value IS NOT NULL
+)
+SELECT f."partition" AS first_partition, f."offset" AS first_offset, g.copies, g.last_timestamp
+FROM g JOIN f ON g.value = f.value WHERE f.rn = 1
+"""
