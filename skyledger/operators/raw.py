@@ -11,9 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions import json_values as J
-from skyledger.operators.observations import LEAF_COLUMNS, REQUIRED_LEAVES, failing_leaves, typed_leaves
+from skyledger.operators.observations import REQUIRED_LEAVES, failing_leaves, typed_leaves
 from skyledger.schemas import JSON_TEXT_FIELDS
 
+# Columns of the flattened objects, grouped by payload member.
+FLAT_COLUMNS = (
+    "coord_lon", "coord_lat", "main_temp", "main_feels_like", "main_temp_min", "main_temp_max",
+    "main_pressure", "main_humidity", "visibility", "wind_speed", "wind_deg", "clouds_all",
+    "sys_type", "sys_id", "sys_country", "sys_sunrise", "sys_sunset",
+)
+
 # Kind each JSON text column must parse to.
 _TEXT_KINDS = {"coord": "object", "weather": "array", "main": "object", "wind": "object", "clouds": "object", "sys": "object"}
 
@@ -54,10 +61,7 @@ def with_raw_checks(raw: DataFrame) -> DataFrame:
 
 def flatten_objects(raw: DataFrame) -> DataFrame:
     """One row per raw row with every required leaf as a typed column; never fails."""
-    checked = with_raw_checks(raw)
-    return checked.select(
-        "id", *[F.col(c) for c in LEAF_COLUMNS if c not in ("dt", "timezone", "name")]
-    )
+    return with_raw_checks(raw).select("id", *FLAT_COLUMNS)
 
 
 def explode_conditions(raw: DataFrame) -> DataFrame:

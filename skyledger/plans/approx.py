@@ -1,7 +1,9 @@
 """Approximate answers and sampling for large-scale monitoring.
 
-Sketches keep the per-group state small and mergeable: HyperLogLog++ for
-distinct places, a quantile summary for temperature percentiles. Condition
+Sketches keep the per-group state small and mergeable: a DataSketches
+HyperLogLog for distinct places (exact coupon lists while a group is small, a
+fixed 2^14-register sketch beyond), a quantile summary for temperature
+percentiles. Condition
 counts have a small key space, so they are counted exactly with map-side
 partial aggregation, which is as cheap as a sketch and has no error.
 """
@@ -13,18 +15,18 @@ from pyspark.sql import functions as F
 
 QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95)
 
-# HyperLogLog++ relative standard deviation for distinct counts; 1% keeps
-# five standard deviations within a 5% error bound.
-DISTINCT_RSD = 0.01
+# log2 of the HyperLogLog register count: about 0.8% relative standard error,
+# so a 5% error bound is some six standard errors away.
+DISTINCT_LG_K = 14
 
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def distinct_places_per_day(accepted: DataFrame) -> DataFrame:
-    place = F.struct("name", "sys_country")
+    place = F.to_json(F.struct("name", "sys_country"))
     return accepted.groupBy("date_downloads").agg(
-        F.approx_count_distinct(place, DISTINCT_RSD).cast("bigint").alias("places"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(place, DISTINCT_LG_K)).cast("bigint").alias("places"),
         F.count(F.lit(1)).alias("messages"),
     )
 

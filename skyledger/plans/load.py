@@ -77,14 +77,14 @@ class _Batch:
     """Bookkeeping of one load attempt."""
 
     def __init__(self, wh: Warehouse, source_id: str, source_batch_id: int, load_ts: datetime | None,
-                 after_write: Callable[[str], None] | None):
+                 after_write: Callable[[str], None] | None, state: BatchState | None = None):
         self.wh = wh
         self.source_id = source_id
         self.source_batch_id = source_batch_id
         self.load_ts = load_ts or _now()
         self.after_write = after_write
-        self.state: BatchState = wh.state()
-        self.batch_id = wh.begin(source_id, source_batch_id)
+        self.state: BatchState = state or wh.state()
+        self.batch_id = wh.begin(self.state)
         self.counts: dict[str, tuple[int, int | None, int | None]] = {}
 
     def write(self, table: str, df: DataFrame, key_start: int | None = None) -> int:
@@ -245,9 +245,10 @@ def load_messages(
     ``after_write(table)`` is called after each table write (progress hook).
     With ``star`` false only the raw table and rejects are written.
     """
-    if wh.is_logged(source_id, source_batch_id):
+    state = wh.state()
+    if state.logged(source_id, source_batch_id):
         return LoadResult(None, True, {})
-    batch = _Batch(wh, source_id, source_batch_id, load_ts, after_write)
+    batch = _Batch(wh, source_id, source_batch_id, load_ts, after_write, state)
     spark = wh.spark
     ranges_df = _offset_ranges(messages)
     ranges = ranges_df.collect()
@@ -301,9 +302,10 @@ def load_raw_rows(
     the fact high-water mark are considered. Unusable rows get no fact and no
     dimension member; they are reported in ``raw_issues`` with their problems.
     """
-    if wh.is_logged(source_id, source_batch_id):
+    state = wh.state()
+    if state.logged(source_id, source_batch_id):
         return LoadResult(None, True, {})
-    batch = _Batch(wh, source_id, source_batch_id, load_ts, after_write)
+    batch = _Batch(wh, source_id, source_batch_id, load_ts, after_write, state)
     spark = wh.spark
     if land:
         landed = raw_rows.select(*RAW_COLUMNS, F.lit(None).cast("int").alias("partition"),
