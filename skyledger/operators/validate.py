@@ -30,6 +30,15 @@ def decoded_body(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
+def parse(records: DataFrame) -> DataFrame:
+    """Add ``body`` (decoded text), ``payload`` (VARIANT) and ``is_object`` only."""
+    body = F.col("body")
+    decoded = J.compute_once(records, {"body": decoded_body(F.col("value"))})
+    staged = J.compute_once(decoded, {"payload": J.parse_strict(body)})
+    is_object = F.when(body.isNotNull(), F.coalesce(F.col("payload").isNotNull() & J.starts_object(body), F.lit(False)))
+    return staged.withColumn("is_object", is_object)
+
+
 def inspect(records: DataFrame) -> DataFrame:
     """Add everything validation knows about each record.
 
@@ -86,7 +95,7 @@ def raw_texts(payload: Column) -> dict[str, Column]:
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
-    return inspect(records).select("partition", "offset", "body", "is_object")
+    return parse(records).select("partition", "offset", "body", "is_object")
 
 
 def validate_messages(records: DataFrame) -> DataFrame:

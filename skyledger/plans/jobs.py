@@ -52,9 +52,18 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
     return read_messages(read_table(spark, folder, "topic_messages"))
 
 
+def typed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted records with typed values and stamps (no raw ids)."""
+    return stamp_ingest_time(V.inspect(records(spark, folder))).where(F.col("reason").isNull())
+
+
 def accepted(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted records with typed values, stamps and dense raw ids in (partition, offset) order."""
-    checked = stamp_ingest_time(V.inspect(records(spark, folder))).where(F.col("reason").isNull())
+    """Accepted records with typed values, stamps and dense raw ids in (partition, offset) order.
+
+    The validated rows are checkpointed first (written to ``spark.checkpoint.dir``),
+    so numbering, which reads its input twice, does not parse the JSON twice.
+    """
+    checked = typed_records(spark, folder).drop("payload", "value").checkpoint(eager=True)
     return number_rows(checked, ["offset"], "id", leading=["partition"]).withColumn("id", F.col("id").cast("bigint"))
 
 
@@ -361,7 +370,7 @@ def late_messages(spark: SparkSession, folder: str, threshold: int = 3600) -> Da
 
 
 def observation_delay_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return T.observation_delay_stats(accepted(spark, folder))
+    return T.observation_delay_stats(typed_records(spark, folder))
 
 
 def schema_drift_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -369,7 +378,7 @@ def schema_drift_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def place_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    return T.place_name_conflicts(accepted(spark, folder))
+    return T.place_name_conflicts(typed_records(spark, folder))
 
 
 def multi_condition_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,15 +386,15 @@ def multi_condition_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def timezone_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return T.timezone_changes(accepted(spark, folder))
+    return T.timezone_changes(typed_records(spark, folder))
 
 
 def wind_rounding_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return T.wind_rounding_audit(accepted(spark, folder))
+    return T.wind_rounding_audit(typed_records(spark, folder))
 
 
 def hourly_completeness(spark: SparkSession, folder: str) -> DataFrame:
-    return T.hourly_completeness(accepted(spark, folder))
+    return T.hourly_completeness(typed_records(spark, folder))
 
 
 def latest_observation_per_place(spark: SparkSession, folder: str) -> DataFrame:
@@ -409,24 +418,27 @@ def first_condition_per_observation(spark: SparkSession, folder: str) -> DataFra
 
 
 def encode_observations(spark: SparkSession, folder: str) -> DataFrame:
-    acc = accepted(spark, folder)
+    checked = typed_records(spark, folder).withColumn("base_text", J.as_text(J.member(F.col("payload"), "$.base")))
+    numbered = number_rows(
+        checked.drop("payload", "value").checkpoint(eager=True), ["offset"], "id", leading=["partition"]
+    )
     leaves = {c: F.col(c) for c in OBSERVATION_COLUMNS}
-    base = J.as_text(J.member(F.col("payload"), "$.base"))
-    return acc.select("id", RAW_OPS.encode_observation(leaves, base).alias("json"))
+    return numbered.select(F.col("id").cast("bigint").alias("id"),
+                           RAW_OPS.encode_observation(leaves, F.col("base_text")).alias("json"))
 
 
 # -- approximate answers and sampling -------------------------------------------
 
 def approx_distinct_places_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    return A.distinct_places_per_day(accepted(spark, folder))
+    return A.distinct_places_per_day(typed_records(spark, folder))
 
 
 def approx_temperature_quantiles_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return A.temperature_quantiles_by_country(accepted(spark, folder))
+    return A.temperature_quantiles_by_country(typed_records(spark, folder))
 
 
 def approx_top_conditions(spark: SparkSession, folder: str) -> DataFrame:
-    return A.top_conditions(accepted(spark, folder))
+    return A.top_conditions(typed_records(spark, folder))
 
 
 def sample_messages(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 0) -> DataFrame:
@@ -496,4 +508,4 @@ def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
     cols = ["name", "sys_country", "dt", "main_temp"]
     history = with_raw_checks(read_table(spark, folder, "weather_history")).where("usable").select(*cols)
-    return M.temperature_forecast(history.unionByName(accepted(spark, folder).select(*cols)))
+    return M.temperature_forecast(history.unionByName(typed_records(spark, folder).select(*cols)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import json_values as J
 from skyledger.operators.raw import with_raw_checks
-from skyledger.operators.validate import inspect
+from skyledger.operators.validate import inspect, parse
 
 # Payload paths the loader reads; every other key is reported as drift.
 USED_PATHS = (
@@ -168,7 +168,7 @@ def _keys(value: F.Column) -> F.Column:
 
 def schema_drift_fields(records: DataFrame) -> DataFrame:
     """Payload keys outside the loader's used set, with the number of records carrying each."""
-    objects = inspect(records).where(F.col("is_object")).select("partition", "offset", "payload")
+    objects = parse(records).where(F.col("is_object")).select("partition", "offset", "payload")
     as_map = F.try_variant_get(F.col("payload"), "$", "map<string,variant>")
     top = objects.select("partition", "offset", F.explode(as_map).alias("key", "v"))
     nested = top.where(F.col("key") != "weather").select(

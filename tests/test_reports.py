@@ -1,5 +1,6 @@
 """Reports without a reference SQL, checked against brute force or held-out data."""
 
+import json
 import math
 
 from pyspark.sql import functions as F
@@ -59,3 +60,47 @@ def test_forecast_beats_or_matches_persistence(spark, data_root):
     assert rows
     assert rows[0]["holdout_mae"] <= rows[0]["persistence_mae"] * 1.05
     assert all(math.isfinite(r["forecast_temp"]) for r in rows)
+
+
+def _expected_encoding(body: str) -> dict:
+    doc = json.loads(body)
+
+    def num(v):
+        return float(v)
+
+    def integer(v):
+        return int(v)
+
+    out = {
+        "coord": {"lon": num(doc["coord"]["lon"]), "lat": num(doc["coord"]["lat"])},
+        "weather": [{"id": integer(w["id"]), "main": w["main"], "description": w["description"]} for w in doc["weather"]],
+        "base": doc["base"] if doc["base"] is None else str(doc["base"]),
+        "main": {k: num(doc["main"][k]) for k in ("temp", "feels_like", "temp_min", "temp_max")}
+        | {k: integer(doc["main"][k]) for k in ("pressure", "humidity")},
+        "visibility": integer(doc["visibility"]),
+        "wind": {"speed": num(doc["wind"]["speed"]), "deg": integer(doc["wind"]["deg"])},
+        "clouds": {"all": integer(doc["clouds"]["all"])},
+        "dt": integer(doc["dt"]),
+        "sys": {"type": integer(doc["sys"]["type"]), "id": integer(doc["sys"]["id"]), "country": doc["sys"]["country"],
+                "sunrise": integer(doc["sys"]["sunrise"]), "sunset": integer(doc["sys"]["sunset"])},
+        "timezone": integer(doc["timezone"]),
+        "name": doc["name"],
+    }
+    return out
+
+
+def test_encode_observations_round_trip(spark, small):
+    bodies = {r["id"]: r["body"] for r in jobs.accepted(spark, small).select("id", "body").collect()}
+    encoded = {r["id"]: json.loads(r["json"]) for r in jobs.encode_observations(spark, small).collect()}
+    assert encoded.keys() == bodies.keys()
+    for i, body in bodies.items():
+        got = encoded[i]
+        want = _expected_encoding(body)
+        assert set(got) == set(want)
+        for k in want:
+            if k in ("coord", "main", "wind"):
+                assert {f: float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) and f in
+                        ("lon", "lat", "temp", "feels_like", "temp_min", "temp_max", "speed") else v
+                        for f, v in got[k].items()} == want[k], (i, k)
+            else:
+                assert got[k] == want[k], (i, k)
