@@ -28,6 +28,7 @@ Plan of a message batch, with one shuffle of the message payload:
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -214,15 +215,42 @@ def _landed_keys(batch: _Batch, ranges: list) -> DataFrame:
     return keys[0].where(F.col("offset").isNotNull()).unionByName(keys[1])
 
 
-def _load_star(batch: _Batch, obs: DataFrame, fact_id: Callable[[DataFrame, int], DataFrame]) -> None:
-    """Extend the nine dimensions from ``obs`` and append their facts."""
+def _run_together(tasks: list[Callable[[], object]], parallel: int = 1) -> None:
+    """Run independent writes, up to ``parallel`` as concurrent Spark jobs; re-raise the first failure.
+
+    Concurrent jobs let many small dimension writes share a large cluster; on
+    a few cores they only contend, so the default runs them one after another.
+    """
+    if parallel <= 1:
+        for task in tasks:
+            task()
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for future in [pool.submit(t) for t in tasks]:
+            future.result()
+
+
+def _load_star(
+    batch: _Batch,
+    obs: DataFrame,
+    fact_id: Callable[[DataFrame, int], DataFrame],
+    also: list[Callable[[], object]] | None = None,
+    parallel: int = 1,
+) -> None:
+    """Extend the nine dimensions from ``obs`` and append their facts.
+
+    The dimension writes (and any ``also`` writes) do not depend on each other
+    and run as concurrent jobs; the fact load follows once all are written.
+    """
     sys_ts = F.lit(batch.load_ts).cast("timestamp_ntz")
-    lookups: dict[str, DataFrame] = {}
-    for dim in DIMENSIONS:
+
+    def extend(dim):
         start = batch.state.key(dim.table)
         added = new_members(dim, obs, batch.visible(dim.table), start).withColumn("sys_ts", sys_ts)
-        batch.write(dim.table, added, key_start=start)
-        lookups[dim.table] = lookup(dim, batch.with_current(dim.table), obs)
+        return lambda: batch.write(dim.table, added, key_start=start)
+
+    _run_together([*(also or []), *[extend(dim) for dim in DIMENSIONS]], parallel)
+    lookups = {dim.table: lookup(dim, batch.with_current(dim.table), obs) for dim in DIMENSIONS}
     fact_start = batch.state.key(FACT_TABLE)
     facts = fact_id(resolve_keys(obs, lookups), fact_start).withColumn("sys_ts", sys_ts)
     batch.write(FACT_TABLE, facts, key_start=fact_start)
@@ -238,12 +266,14 @@ def load_messages(
     bucket_width: int | None = None,
     after_write: Callable[[str], None] | None = None,
     star: bool = True,
+    parallel_writes: int = 1,
 ) -> LoadResult:
     """Load one batch of topic records (``value, partition, offset, timestamp``).
 
     Skipped when ``(source_id, source_batch_id)`` is already in the load log.
     ``after_write(table)`` is called after each table write (progress hook).
     With ``star`` false only the raw table and rejects are written.
+    ``parallel_writes`` bounds how many independent table writes run at once.
     """
     state = wh.state()
     if state.logged(source_id, source_batch_id):
@@ -259,7 +289,6 @@ def load_messages(
     staged = spark.read.parquet(staged_path)
 
     rejects = staged.where(F.col("reason").isNotNull()).select("value", "partition", "offset", "timestamp", "reason")
-    batch.write(REJECTS_TABLE, rejects)
 
     raw_last = batch.state.key(RAW_TABLE)
     numbered = number_staged(staged, raw_last, _bucket_count_bound(ranges, width))
@@ -268,10 +297,13 @@ def load_messages(
         *[F.col(f"raw_{k}").alias(k) for k in RAW_COLUMNS if k not in ("id", "date_downloads", "time_downloads")],
         "partition", "offset",
     )
-    accepted = batch.write(RAW_TABLE, raw, key_start=raw_last)
-
+    landing = [
+        lambda: batch.write(REJECTS_TABLE, rejects),
+        lambda: batch.write(RAW_TABLE, raw, key_start=raw_last),
+    ]
     obs = numbered.select("id", "date_downloads", "time_downloads", *OBSERVATION_COLUMNS)
     if not star:
+        _run_together(landing, parallel_writes)
         batch.write(OFFSETS_TABLE, spark.createDataFrame(ranges, ranges_df.schema))
         result = batch.commit()
         wh.remove_own(staged_path)
@@ -279,7 +311,8 @@ def load_messages(
     # Raw ids of a message batch are dense and every accepted record yields a
     # fact, so fact ids follow from raw ids without another numbering pass.
     _load_star(batch, obs, lambda resolved, start: fact_rows(
-        resolved, F.lit(start) + F.col("id") - F.lit(raw_last)))
+        resolved, F.lit(start) + F.col("id") - F.lit(raw_last)), also=landing, parallel=parallel_writes)
+    accepted = batch.counts[RAW_TABLE][0]
     batch.set_marks(FACT_TABLE, high_water=raw_last + accepted if accepted else batch.state.mark())
     batch.write(OFFSETS_TABLE, spark.createDataFrame(ranges, ranges_df.schema))
     result = batch.commit()
@@ -320,10 +353,11 @@ def load_raw_rows(
         "id", "date_downloads", "time_downloads", "usable", "problems", *OBSERVATION_COLUMNS
     ).write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
-    batch.write(ISSUES_TABLE, staged.where(~F.col("usable")).select("id", "problems"))
+    issues = staged.where(~F.col("usable")).select("id", "problems")
     obs = staged.where("usable").select("id", "date_downloads", "time_downloads", *OBSERVATION_COLUMNS)
     _load_star(batch, obs, lambda resolved, start: fact_rows(
-        number_rows(resolved, ["id"], "_fact_id", start=start), F.col("_fact_id")))
+        number_rows(resolved, ["id"], "_fact_id", start=start), F.col("_fact_id")),
+        also=[lambda: batch.write(ISSUES_TABLE, issues)])
     top = staged.where("usable").agg(F.max("id")).first()[0]
     batch.set_marks(FACT_TABLE, high_water=max(mark, int(top or 0)))
     result = batch.commit()
