@@ -218,8 +218,9 @@ def _landed_keys(batch: _Batch, ranges: list) -> DataFrame:
 def _run_together(tasks: list[Callable[[], object]], parallel: int = 1) -> None:
     """Run independent writes, up to ``parallel`` as concurrent Spark jobs; re-raise the first failure.
 
-    Concurrent jobs let many small dimension writes share a large cluster; on
-    a few cores they only contend, so the default runs them one after another.
+    Small dimension writes are latency-bound (a few short stages each), so
+    running several at once shortens small and streaming batches; on large
+    batches they share the executors instead of queueing.
     """
     if parallel <= 1:
         for task in tasks:
@@ -266,7 +267,7 @@ def load_messages(
     bucket_width: int | None = None,
     after_write: Callable[[str], None] | None = None,
     star: bool = True,
-    parallel_writes: int = 1,
+    parallel_writes: int = 4,
 ) -> LoadResult:
     """Load one batch of topic records (``value, partition, offset, timestamp``).
 
