@@ -290,3 +290,39 @@ WITH r AS (
 SELECT f."partition" AS first_partition, f."offset" AS first_offset, g.copies, g.last_timestamp
 FROM g JOIN f ON g.value = f.value WHERE f.rn = 1
 """
+
+
+PARTITION_OFFSET_SUMMARY_SQL = """
+WITH r AS (SELECT "partition", "offset", min("timestamp") AS ts FROM topic_messages GROUP BY "partition", "offset"),
+o AS (SELECT "partition", ts < lag(ts) OVER (PARTITION BY "partition" ORDER BY "offset") AS late FROM r),
+f AS (SELECT "partition", count(*) FILTER (WHERE late) AS out_of_order FROM o GROUP BY "partition")
+SELECT t."partition", min("offset") AS min_offset, max("offset") AS max_offset, count(DISTINCT "offset") AS records,
+    count(*) AS "rows", min("timestamp") AS min_timestamp, max("timestamp") AS max_timestamp,
+    any_value(f.out_of_order) AS out_of_order
+FROM topic_messages t JOIN f ON t."partition" = f."partition" GROUP BY t."partition"
+"""
+
+
+def _accepted_docs_sql() -> str:
+    from skyledger.operators.validate import ACCEPTED_DOCS_SQL
+
+    return ACCEPTED_DOCS_SQL
+
+
+HOURLY_COMPLETENESS_SQL = f"""
+WITH acc AS ({_accepted_docs_sql()}),
+h AS (SELECT json_extract_string(doc, '$.name') AS name, json_extract_string(doc, '$.sys.country') AS country,
+             floor(epoch(ts) / 3600) AS hour, count(*) AS n FROM acc GROUP BY ALL)
+SELECT name, country, CAST(max(hour) - min(hour) + 1 AS BIGINT) AS span_hours, count(*) AS hours_with_data,
+    CAST(max(hour) - min(hour) + 1 - count(*) AS BIGINT) AS missing_hours, CAST(sum(n - 1) AS BIGINT) AS extra_messages
+FROM h GROUP BY name, country
+"""
+
+WIND_ROUNDING_AUDIT_SQL = f"""
+WITH acc AS ({_accepted_docs_sql()}),
+w AS (SELECT CAST(json_extract_string(doc, '$.wind.speed') AS DOUBLE) AS v FROM acc)
+SELECT CAST(round_even(v, 0) AS INTEGER) AS speed, count(*) AS messages,
+    count(*) FILTER (WHERE v <> floor(v)) AS fractional, count(*) FILTER (WHERE v - floor(v) = 0.5) AS halves,
+    count(DISTINCT v) AS distinct_raw
+FROM w GROUP BY 1
+"""

@@ -8,7 +8,14 @@ import pytest
 from skyledger.operators.dimensions import DIM_CLOUDS_SQL, DIM_TIMEZONE_NAME_SQL, DIM_TIMEZONE_SQL, build_dimension, BY_TABLE
 from skyledger.operators.validate import MESSAGE_REASONS_SQL, RAW_IDS_SQL
 from skyledger.plans import jobs
-from skyledger.plans.topic_reports import DUPLICATE_PAYLOADS_SQL, OFFSET_GAPS_SQL, REDELIVERED_MESSAGES_SQL
+from skyledger.plans.topic_reports import (
+    DUPLICATE_PAYLOADS_SQL,
+    HOURLY_COMPLETENESS_SQL,
+    OFFSET_GAPS_SQL,
+    PARTITION_OFFSET_SUMMARY_SQL,
+    REDELIVERED_MESSAGES_SQL,
+    WIND_ROUNDING_AUDIT_SQL,
+)
 from skyledger.sources.fetch import FETCH_OBSERVATIONS_SQL, INVALID_LOCATIONS_SQL
 
 TABLES = ("topic_messages", "locations", "api_responses", "weather_history")
@@ -44,6 +51,9 @@ CASES = [
     ("redelivered_messages", REDELIVERED_MESSAGES_SQL, lambda s, f: jobs.redelivered_messages(s, f)),
     ("duplicate_payloads", DUPLICATE_PAYLOADS_SQL, lambda s, f: jobs.duplicate_payloads(s, f)),
     ("invalid_locations", INVALID_LOCATIONS_SQL, lambda s, f: jobs.invalid_locations(s, f)),
+    ("partition_offset_summary", PARTITION_OFFSET_SUMMARY_SQL, lambda s, f: jobs.partition_offset_summary(s, f)),
+    ("hourly_completeness", HOURLY_COMPLETENESS_SQL, lambda s, f: jobs.hourly_completeness(s, f)),
+    ("wind_rounding_audit", WIND_ROUNDING_AUDIT_SQL, lambda s, f: jobs.wind_rounding_audit(s, f)),
     ("fetch_observations", FETCH_OBSERVATIONS_SQL, lambda s, f: jobs.fetch_observations(s, f)),
     ("dim_clouds", DIM_CLOUDS_SQL, lambda s, f: build_dimension(BY_TABLE["dim_clouds"], jobs.accepted(s, f))),
     ("dim_timezone", DIM_TIMEZONE_SQL, lambda s, f: build_dimension(BY_TABLE["dim_timezone"], jobs.accepted(s, f))),
