@@ -205,7 +205,7 @@ MESSAGE_REASONS_SQL = _reasons_sql()
 
 # Accepted records with their parsed document and raw id, for the dimension SQL.
 ACCEPTED_DOCS_SQL = f"""
-SELECT doc, ts, row_number() OVER (ORDER BY "partition", "offset") AS id
+SELECT "partition", "offset", doc, ts, row_number() OVER (ORDER BY "partition", "offset") AS id
 FROM ({_reasons_sql(with_doc=True)}) WHERE reason IS NULL
 """
 
@@ -214,3 +214,9 @@ RAW_IDS_SQL = f"""
 SELECT "partition", "offset", row_number() OVER (ORDER BY "partition", "offset") AS id
 FROM ({MESSAGE_REASONS_SQL}) WHERE reason IS NULL
 """
+
+REJECT_REASON_COUNTS_SQL = f"""
+WITH r AS ({MESSAGE_REASONS_SQL})
+SELECT reason, count(*) AS messages, count(*) / (SELECT count(*) FROM r) AS share
+FROM r WHERE reason IS NOT NULL GROUP BY reason
+"""

@@ -326,3 +326,45 @@ SELECT CAST(round_even(v, 0) AS INTEGER) AS speed, count(*) AS messages,
     count(DISTINCT v) AS distinct_raw
 FROM w GROUP BY 1
 """
+
+_DT = "CAST(json_extract_string(doc, '$.dt') AS BIGINT)"
+_DELAY = f"(CAST(floor(epoch(ts)) AS BIGINT) - {_DT})"
+
+LATE_MESSAGES_SQL = f"""
+WITH acc AS ({_accepted_docs_sql()})
+SELECT id, "partition", "offset", {_DT} AS dt, {_DELAY} AS delay FROM acc WHERE {_DELAY} > 3600
+"""
+
+OBSERVATION_DELAY_STATS_SQL = f"""
+WITH acc AS ({_accepted_docs_sql()}),
+d AS (SELECT CAST(timezone('UTC', ts) AS DATE) AS day, {_DELAY} AS delay FROM acc)
+SELECT day, count(*) AS messages, min(delay) AS min_delay, max(delay) AS max_delay,
+    avg(delay) AS avg_delay, count(*) FILTER (WHERE delay > 3600) AS late
+FROM d GROUP BY day
+"""
+
+PLACE_NAME_CONFLICTS_SQL = f"""
+WITH acc AS ({_accepted_docs_sql()}),
+p AS (SELECT json_extract_string(doc, '$.name') AS name, json_extract_string(doc, '$.sys.country') AS country,
+             CAST(json_extract_string(doc, '$.coord.lon') AS DOUBLE) AS lon,
+             CAST(json_extract_string(doc, '$.coord.lat') AS DOUBLE) AS lat FROM acc)
+SELECT name, count(DISTINCT country) AS countries, count(DISTINCT (lon, lat)) AS coordinates, count(*) AS messages
+FROM p GROUP BY name HAVING count(DISTINCT country) > 1 OR count(DISTINCT (lon, lat)) > 1
+"""
+
+TIMEZONE_CHANGES_SQL = f"""
+WITH acc AS ({_accepted_docs_sql()}),
+p AS (SELECT json_extract_string(doc, '$.name') AS name, json_extract_string(doc, '$.sys.country') AS country,
+             CAST(json_extract_string(doc, '$.timezone') AS INTEGER) AS timezone, {_DT} AS dt FROM acc),
+g AS (SELECT name, country, timezone, min(dt) AS first_dt, max(dt) AS last_dt, count(*) AS messages
+      FROM p GROUP BY name, country, timezone)
+SELECT * FROM g WHERE (name, country) IN (
+    SELECT (name, country) FROM g GROUP BY name, country HAVING count(*) > 1)
+"""
+
+MULTI_CONDITION_MESSAGES_SQL = f"""
+WITH acc AS ({_accepted_docs_sql()})
+SELECT id, CAST(json_array_length(doc, '$.weather') AS INTEGER) AS n_conditions,
+    list_transform(json_extract(doc, '$.weather[*].id'), lambda x: CAST(json_extract_string(x, '$') AS INTEGER)) AS codes
+FROM acc WHERE json_array_length(doc, '$.weather') >= 2
+"""

@@ -6,14 +6,19 @@ import duckdb
 import pytest
 
 from skyledger.operators.dimensions import DIM_CLOUDS_SQL, DIM_TIMEZONE_NAME_SQL, DIM_TIMEZONE_SQL, build_dimension, BY_TABLE
-from skyledger.operators.validate import MESSAGE_REASONS_SQL, RAW_IDS_SQL
+from skyledger.operators.validate import MESSAGE_REASONS_SQL, RAW_IDS_SQL, REJECT_REASON_COUNTS_SQL
 from skyledger.plans import jobs
 from skyledger.plans.topic_reports import (
     DUPLICATE_PAYLOADS_SQL,
     HOURLY_COMPLETENESS_SQL,
+    LATE_MESSAGES_SQL,
+    MULTI_CONDITION_MESSAGES_SQL,
+    OBSERVATION_DELAY_STATS_SQL,
     OFFSET_GAPS_SQL,
     PARTITION_OFFSET_SUMMARY_SQL,
+    PLACE_NAME_CONFLICTS_SQL,
     REDELIVERED_MESSAGES_SQL,
+    TIMEZONE_CHANGES_SQL,
     WIND_ROUNDING_AUDIT_SQL,
 )
 from skyledger.sources.fetch import FETCH_OBSERVATIONS_SQL, INVALID_LOCATIONS_SQL
@@ -24,6 +29,10 @@ TABLES = ("topic_messages", "locations", "api_responses", "weather_history")
 def _norm(v):
     if isinstance(v, dt.datetime):
         return v.timestamp()
+    if isinstance(v, float):
+        return round(v, 9)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
@@ -54,6 +63,12 @@ CASES = [
     ("partition_offset_summary", PARTITION_OFFSET_SUMMARY_SQL, lambda s, f: jobs.partition_offset_summary(s, f)),
     ("hourly_completeness", HOURLY_COMPLETENESS_SQL, lambda s, f: jobs.hourly_completeness(s, f)),
     ("wind_rounding_audit", WIND_ROUNDING_AUDIT_SQL, lambda s, f: jobs.wind_rounding_audit(s, f)),
+    ("late_messages", LATE_MESSAGES_SQL, lambda s, f: jobs.late_messages(s, f)),
+    ("observation_delay_stats", OBSERVATION_DELAY_STATS_SQL, lambda s, f: jobs.observation_delay_stats(s, f)),
+    ("place_name_conflicts", PLACE_NAME_CONFLICTS_SQL, lambda s, f: jobs.place_name_conflicts(s, f)),
+    ("timezone_changes", TIMEZONE_CHANGES_SQL, lambda s, f: jobs.timezone_changes(s, f)),
+    ("multi_condition_messages", MULTI_CONDITION_MESSAGES_SQL, lambda s, f: jobs.multi_condition_messages(s, f)),
+    ("reject_reason_counts", REJECT_REASON_COUNTS_SQL, lambda s, f: jobs.reject_reason_counts(s, f)),
     ("fetch_observations", FETCH_OBSERVATIONS_SQL, lambda s, f: jobs.fetch_observations(s, f)),
     ("dim_clouds", DIM_CLOUDS_SQL, lambda s, f: build_dimension(BY_TABLE["dim_clouds"], jobs.accepted(s, f))),
     ("dim_timezone", DIM_TIMEZONE_SQL, lambda s, f: build_dimension(BY_TABLE["dim_timezone"], jobs.accepted(s, f))),
