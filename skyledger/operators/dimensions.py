@@ -263,3 +263,22 @@ DIM_TIMEZONE_NAME_SQL = _first_arrival_sql(
     {"name": "json_extract_string(doc, '$.name')", "country": "json_extract_string(doc, '$.sys.country')"},
     "timezone_name_id",
 )
+DIM_COORDINATES_SQL = _first_arrival_sql(
+    {"longitude": "CAST(json_extract_string(doc, '$.coord.lon') AS DOUBLE)",
+     "latitude": "CAST(json_extract_string(doc, '$.coord.lat') AS DOUBLE)"},
+    "coord_id",
+)
+DIM_WIND_SQL = _first_arrival_sql(
+    {"speed": "CAST(round_even(CAST(json_extract_string(doc, '$.wind.speed') AS DOUBLE), 0) AS INTEGER)",
+     "degree": "TRY_CAST(json_extract_string(doc, '$.wind.deg') AS INTEGER)"},
+    "wind_id",
+)
+DIM_SUN_LIGHT_SQL = f"""
+SELECT sun_light_id, sunrise, sunset, make_timestamp(sunrise * 1000000) AS sunrise_unix,
+    make_timestamp(sunset * 1000000) AS sunset_unix
+FROM ({_first_arrival_sql(
+    {"sunrise": "CAST(json_extract_string(doc, '$.sys.sunrise') AS BIGINT)",
+     "sunset": "CAST(json_extract_string(doc, '$.sys.sunset') AS BIGINT)"},
+    "sun_light_id",
+)})
+"""

@@ -5,7 +5,16 @@ import datetime as dt
 import duckdb
 import pytest
 
-from skyledger.operators.dimensions import DIM_CLOUDS_SQL, DIM_TIMEZONE_NAME_SQL, DIM_TIMEZONE_SQL, build_dimension, BY_TABLE
+from skyledger.operators.dimensions import (
+    BY_TABLE,
+    DIM_CLOUDS_SQL,
+    DIM_COORDINATES_SQL,
+    DIM_SUN_LIGHT_SQL,
+    DIM_TIMEZONE_NAME_SQL,
+    DIM_TIMEZONE_SQL,
+    DIM_WIND_SQL,
+    build_dimension,
+)
 from skyledger.operators.validate import MESSAGE_REASONS_SQL, RAW_IDS_SQL, REJECT_REASON_COUNTS_SQL
 from skyledger.plans import jobs
 from skyledger.plans.topic_reports import (
@@ -72,6 +81,10 @@ CASES = [
     ("fetch_observations", FETCH_OBSERVATIONS_SQL, lambda s, f: jobs.fetch_observations(s, f)),
     ("dim_clouds", DIM_CLOUDS_SQL, lambda s, f: build_dimension(BY_TABLE["dim_clouds"], jobs.accepted(s, f))),
     ("dim_timezone", DIM_TIMEZONE_SQL, lambda s, f: build_dimension(BY_TABLE["dim_timezone"], jobs.accepted(s, f))),
+    ("dim_coordinates", DIM_COORDINATES_SQL,
+     lambda s, f: build_dimension(BY_TABLE["dim_coordinates"], jobs.accepted(s, f))),
+    ("dim_wind", DIM_WIND_SQL, lambda s, f: build_dimension(BY_TABLE["dim_wind"], jobs.accepted(s, f))),
+    ("dim_sun_light", DIM_SUN_LIGHT_SQL, lambda s, f: build_dimension(BY_TABLE["dim_sun_light"], jobs.accepted(s, f))),
     ("dim_timezone_name", DIM_TIMEZONE_NAME_SQL,
      lambda s, f: build_dimension(BY_TABLE["dim_timezone_name"], jobs.accepted(s, f))),
 ]
