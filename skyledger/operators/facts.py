@@ -105,3 +105,83 @@ def rows_after_mark(raw: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 _FACT_TYPES = dict(part.strip().split(" ") for part in FACT.split(","))
+
+
+def _fact_sql() -> str:
+    from skyledger.operators.validate import ACCEPTED_DOCS_SQL
+
+    def j(path: str, typ: str) -> str:
+        return f"TRY_CAST(json_extract_string(doc, '$.{path}') AS {typ})"
+
+    dims = {
+        "date": (["date_downloads"], "date_id"),
+        "time": (["time_downloads"], "time_id"),
+        "coord": (["longitude", "latitude"], "coord_id"),
+        "sun": (["sun_l_sunrise", "sun_l_sunset"], "sun_id"),
+        "tz": (["timezone"], "tz_id"),
+        "place": (["timezone_name", "sun_l_country"], "place_id"),
+        "clouds": (["cloudiness"], "clouds_id"),
+        "wind": (["wind_speed", "wind_direction"], "wind_id"),
+    }
+    keyed = []
+    for alias, (cols, key) in dims.items():
+        c = ", ".join(cols)
+        keyed.append(
+            f"{alias} AS (SELECT {c}, row_number() OVER (ORDER BY min(weather_id)) AS {key} FROM obs GROUP BY {c})"
+        )
+    joins = " ".join(
+        f"JOIN {alias} USING ({', '.join(cols)})" for alias, (cols, _) in dims.items()
+    )
+    return f"""
+WITH acc AS ({ACCEPTED_DOCS_SQL}),
+obs AS (
+    SELECT id AS weather_id, doc,
+        CAST(timezone('UTC', ts) + INTERVAL 3 HOUR AS DATE) AS date_downloads,
+        strftime(timezone('UTC', ts) + INTERVAL 3 HOUR, '%H:%M:%S') AS time_downloads,
+        {j('coord.lon', 'DOUBLE')} AS longitude, {j('coord.lat', 'DOUBLE')} AS latitude,
+        {j('sys.type', 'INTEGER')} AS sun_light_type, {j('sys.id', 'INTEGER')} AS sun_l_id,
+        json_extract_string(doc, '$.sys.country') AS sun_l_country,
+        {j('sys.sunrise', 'BIGINT')} AS sun_l_sunrise, {j('sys.sunset', 'BIGINT')} AS sun_l_sunset,
+        {j('timezone', 'INTEGER')} AS timezone, json_extract_string(doc, '$.name') AS timezone_name,
+        {j('weather[0].id', 'INTEGER')} AS weather_descr_id,
+        json_extract_string(doc, '$.weather[0].main') AS weather_main,
+        json_extract_string(doc, '$.weather[0].description') AS weather_description,
+        {j('clouds.all', 'INTEGER')} AS cloudiness,
+        CAST(round_even({j('wind.speed', 'DOUBLE')}, 0) AS INTEGER) AS wind_speed,
+        {j('wind.deg', 'INTEGER')} AS wind_direction,
+        {j('main.temp', 'DOUBLE')} AS temperature, {j('main.feels_like', 'DOUBLE')} AS feels_like,
+        {j('main.temp_min', 'DOUBLE')} AS temp_min, {j('main.temp_max', 'DOUBLE')} AS temp_max,
+        {j('main.pressure', 'INTEGER')} AS pressure, {j('main.humidity', 'INTEGER')} AS humidity,
+        {j('visibility', 'INTEGER')} AS visibility, {j('dt', 'BIGINT')} AS time_calculation
+    FROM acc
+),
+elements AS (
+    SELECT weather_id, pos, TRY_CAST(json_extract_string(e, '$.id') AS INTEGER) AS condition_id,
+        json_extract_string(e, '$.main') AS c_main, json_extract_string(e, '$.description') AS c_description
+    FROM (SELECT weather_id, unnest(json_extract(doc, '$.weather[*]')) AS e,
+                 unnest(range(CAST(json_array_length(doc, '$.weather') AS BIGINT))) AS pos FROM obs)
+),
+cond AS (
+    SELECT condition_id, c_main, c_description,
+        row_number() OVER (ORDER BY min(weather_id * 1000000 + pos)) AS cond_id
+    FROM elements GROUP BY condition_id, c_main, c_description
+),
+{", ".join(keyed)}
+SELECT weather_id AS stage_fact_weather_id, weather_id,
+    CAST(CAST(md5(CAST(weather_id AS VARCHAR) || CAST(date_id AS VARCHAR) || CAST(time_id AS VARCHAR)) AS UUID) AS VARCHAR) AS hash,
+    date_id AS dim_date_id, date_downloads, time_id AS dim_time_id, time_downloads,
+    coord_id AS dim_coordinates_id, longitude, latitude, sun_id AS dim_sun_light_id,
+    sun_light_type, sun_l_id, sun_l_country, sun_l_sunrise, sun_l_sunset, tz_id AS dim_timezone_id, timezone,
+    place_id AS dim_timezone_name_id, timezone_name, cond_id AS dim_weather_descr_id, weather_descr_id,
+    weather_main, weather_description, clouds_id AS dim_clouds_id, cloudiness, wind_id AS dim_wind_id,
+    wind_speed, wind_direction, temperature, feels_like, temp_min, temp_max, pressure, humidity, visibility,
+    time_calculation
+FROM obs {joins}
+JOIN cond ON cond.condition_id = obs.weather_descr_id AND cond.c_main = obs.weather_main
+    AND cond.c_description = obs.weather_description
+"""
+
+
+# Reference SQL (DuckDB, over ``topic_messages``): the fact table of one load
+# into an empty warehouse, every key numbered by first arrival.
+FACT_WEATHER_SQL = _fact_sql()

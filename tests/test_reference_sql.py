@@ -15,6 +15,7 @@ from skyledger.operators.dimensions import (
     DIM_WIND_SQL,
     build_dimension,
 )
+from skyledger.operators.facts import FACT_WEATHER_SQL
 from skyledger.operators.validate import MESSAGE_REASONS_SQL, RAW_IDS_SQL, REJECT_REASON_COUNTS_SQL
 from skyledger.plans import jobs
 from skyledger.plans.topic_reports import (
@@ -79,6 +80,7 @@ CASES = [
     ("multi_condition_messages", MULTI_CONDITION_MESSAGES_SQL, lambda s, f: jobs.multi_condition_messages(s, f)),
     ("reject_reason_counts", REJECT_REASON_COUNTS_SQL, lambda s, f: jobs.reject_reason_counts(s, f)),
     ("fetch_observations", FETCH_OBSERVATIONS_SQL, lambda s, f: jobs.fetch_observations(s, f)),
+    ("fact_weather", FACT_WEATHER_SQL, lambda s, f: jobs.fact_weather(s, f)),
     ("dim_clouds", DIM_CLOUDS_SQL, lambda s, f: build_dimension(BY_TABLE["dim_clouds"], jobs.accepted(s, f))),
     ("dim_timezone", DIM_TIMEZONE_SQL, lambda s, f: build_dimension(BY_TABLE["dim_timezone"], jobs.accepted(s, f))),
     ("dim_coordinates", DIM_COORDINATES_SQL,
