@@ -282,3 +282,34 @@ FROM ({_first_arrival_sql(
     "sun_light_id",
 )})
 """
+
+_MOSCOW_TIME = "strftime(timezone('UTC', ts) + INTERVAL 3 HOUR, '%H:%M:%S')"
+DIM_TIME_SQL = f"""
+SELECT time_id, CAST(replace(initial_time, ':', '') AS INTEGER) AS full_time, initial_time,
+    CAST(substr(initial_time, 1, 2) AS INTEGER) AS hour, CAST(substr(initial_time, 4, 2) AS INTEGER) AS minute,
+    CAST(substr(initial_time, 7, 2) AS INTEGER) AS second,
+    CASE WHEN CAST(substr(initial_time, 1, 2) AS INTEGER) BETWEEN 0 AND 5 THEN 'night' END AS night,
+    CASE WHEN CAST(substr(initial_time, 1, 2) AS INTEGER) BETWEEN 6 AND 11 THEN 'morning' END AS morning,
+    CASE WHEN CAST(substr(initial_time, 1, 2) AS INTEGER) BETWEEN 12 AND 17 THEN 'afternoon' END AS afternoon,
+    CASE WHEN CAST(substr(initial_time, 1, 2) AS INTEGER) BETWEEN 18 AND 23 THEN 'evening' END AS evening
+FROM ({_first_arrival_sql({"initial_time": _MOSCOW_TIME}, "time_id")})
+"""
+
+
+def _conditions_sql() -> str:
+    from skyledger.operators.validate import ACCEPTED_DOCS_SQL
+
+    return f"""
+WITH acc AS ({ACCEPTED_DOCS_SQL}),
+el AS (SELECT id, unnest(json_extract(doc, '$.weather[*]')) AS e,
+              unnest(range(CAST(json_array_length(doc, '$.weather') AS BIGINT))) AS pos FROM acc),
+typed AS (SELECT id, pos, TRY_CAST(json_extract_string(e, '$.id') AS INTEGER) AS condition_id,
+                 json_extract_string(e, '$.main') AS group_main_params,
+                 json_extract_string(e, '$.description') AS weather_condition_groups FROM el)
+SELECT row_number() OVER (ORDER BY min(id * 1000000 + pos)) AS weather_descr_id,
+    condition_id, group_main_params, weather_condition_groups
+FROM typed GROUP BY condition_id, group_main_params, weather_condition_groups
+"""
+
+
+DIM_WEATHER_DESCR_SQL = _conditions_sql()

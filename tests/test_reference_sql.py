@@ -11,7 +11,9 @@ from skyledger.operators.dimensions import (
     DIM_COORDINATES_SQL,
     DIM_SUN_LIGHT_SQL,
     DIM_TIMEZONE_NAME_SQL,
+    DIM_TIME_SQL,
     DIM_TIMEZONE_SQL,
+    DIM_WEATHER_DESCR_SQL,
     DIM_WIND_SQL,
     build_dimension,
 )
@@ -85,6 +87,9 @@ CASES = [
     ("dim_timezone", DIM_TIMEZONE_SQL, lambda s, f: build_dimension(BY_TABLE["dim_timezone"], jobs.accepted(s, f))),
     ("dim_coordinates", DIM_COORDINATES_SQL,
      lambda s, f: build_dimension(BY_TABLE["dim_coordinates"], jobs.accepted(s, f))),
+    ("dim_time", DIM_TIME_SQL, lambda s, f: build_dimension(BY_TABLE["dim_time"], jobs.accepted(s, f))),
+    ("dim_weather_descr", DIM_WEATHER_DESCR_SQL,
+     lambda s, f: build_dimension(BY_TABLE["dim_weather_descr"], jobs.accepted(s, f))),
     ("dim_wind", DIM_WIND_SQL, lambda s, f: build_dimension(BY_TABLE["dim_wind"], jobs.accepted(s, f))),
     ("dim_sun_light", DIM_SUN_LIGHT_SQL, lambda s, f: build_dimension(BY_TABLE["dim_sun_light"], jobs.accepted(s, f))),
     ("dim_timezone_name", DIM_TIMEZONE_NAME_SQL,
