@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import mixture, packing, repetition, simhash
+from skyledger.llm import license_scan, mixture, packing, repetition, simhash, token_counts, token_files
+from skyledger.llm.staging import shared_folder
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -18,11 +20,24 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licence wordings in each document, with coverage and spans."""
+    return license_scan.license_report(_documents(spark, sf_dir))
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
     return packing.pack_documents(_documents(spark, sf_dir), _tokenizer("byte_bpe_50k.json"))
 
 
+def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What the token files of all documents hold, read back from them."""
+    path = f"{shared_folder(spark)}/token-files-{uuid.uuid4().hex}"
+    token_files.write_token_files(_documents(spark, sf_dir), path, _tokenizer("word_bpe_49k.json"))
+    stored = token_files.read_token_files(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measures of repetition and the verdict on each document."""
     docs = _documents(spark, sf_dir)
@@ -34,6 +49,16 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(_documents(spark, sf_dir))
 
 
+def token_totals(spark: SparkSession, sf_dir: str, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds ``limit`` tokens."""
+    counted = _documents(spark, sf_dir).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
+        token_counts.token_count("text", _tokenizer("piece_bpe_32k.model")).alias("n_tokens"),
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     return mixture.mixed_sizes(_documents(spark, sf_dir))
