@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import license_scan, mixture, packing, repetition, simhash, token_counts, token_files
+from skyledger.llm import context_mixing, license_scan, mixture, packing, repetition, simhash, token_counts, token_files
 from skyledger.llm.staging import shared_folder
 
 
@@ -38,6 +38,12 @@ def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Word-frequency and context-mixing scores; every tenth document by hash is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return context_mixing.model_scores(_documents(spark, sf_dir), held_out)
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measures of repetition and the verdict on each document."""
     docs = _documents(spark, sf_dir)
