@@ -13,6 +13,8 @@ from array import array
 from functools import lru_cache
 from itertools import islice
 
+import numpy as np
+
 #: Words remembered by one process. Beyond it, the half met last is forgotten.
 REMEMBERED = 1_200_000
 
@@ -31,6 +33,9 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         normalizer = self._tokenizer.normalizer
         self._small_letters = normalizer is not None and normalizer.normalize_str("A") == "a"
+        tokens = [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
+        self._last = np.array([token.endswith("</w>") for token in tokens])
+        self._first = np.array([token.startswith("Ġ") for token in tokens])
         self._after_space: dict[str, bytes] = {}  # ids of a space and the word
         self._as_is: dict[str, bytes] = {}
 
@@ -38,7 +43,25 @@ class TokenEncoder:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in encoded]
 
-    def _learn(self, known: dict[str, bytes], words: list[list[str]], before: str) -> dict[str, bytes]:
+    def _spaced_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word after a space.
+
+        Words of letters only are encoded as one text, which costs the library less. The
+        tokens that open or close a word tell them apart.
+        """
+        plain = [word for word in words if word.isalpha()]
+        found = {}
+        if plain:
+            ids = np.array(self._tokenizer.encode_batch_fast([" " + " ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
+            cuts = np.flatnonzero(self._last[ids]) + 1 if self._last.any() else np.append(np.flatnonzero(self._first[ids])[1:], len(ids))
+            if len(cuts) == len(plain):
+                data, ends = ids.tobytes(), (cuts * 4).tolist()
+                found = {word: data[a:b] for word, a, b in zip(plain, [0, *ends], ends, strict=False)}
+        rest = [word for word in words if word not in found]
+        found.update(zip(rest, self._library_ids([" " + word for word in rest]), strict=True))
+        return [found[word] for word in words]
+
+    def _learn(self, known: dict[str, bytes], words: list[list[str]], spaced: bool) -> dict[str, bytes]:
         """Add the ids of new words, and return the dictionary that has all of ``words``.
 
         Closing marks after a letter or digit are tokens of their own.
@@ -56,7 +79,7 @@ class TokenEncoder:
                 stem = word
             stems[word] = stem.lower() if self._small_letters and stem.isascii() and "<" not in stem else stem
         unknown = list(set(stems.values()).difference(known))
-        known.update(zip(unknown, self._library_ids([before + stem for stem in unknown]), strict=True))
+        known.update(zip(unknown, self._spaced_ids(unknown) if spaced else self._library_ids(unknown), strict=True))
         marks = list(set(tails.values()))
         ids = dict(zip(marks, self._library_ids(marks), strict=True)) | {"": b""}
         known.update([(word, known[stem] + ids[tails.get(word, "")]) for word, stem in stems.items()])
@@ -79,8 +102,8 @@ class TokenEncoder:
             else:
                 first.append(_SPACED_WORD.findall(text))
                 lines.append(0)
-        self._after_space = self._learn(self._after_space, spaced, " ")
-        self._as_is = self._learn(self._as_is, first, "")
+        self._after_space = self._learn(self._after_space, spaced, True)
+        self._as_is = self._learn(self._as_is, first, False)
         after_space, as_is = self._after_space.__getitem__, self._as_is.__getitem__
         out, line = [], iter(spaced)
         for words, n in zip(first, lines, strict=True):
