@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -200,6 +202,13 @@ def with_attributes(dim: Dimension, members: DataFrame) -> DataFrame:
     return out.select(*dim.columns)
 
 
+def match_members(dim: Dimension, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    """Rows with (``left_semi``) or without (``left_anti``) a partner of the same natural key; NULL equals NULL."""
+    renamed = others.select(*[F.col(c).alias(f"_other_{c}") for c in dim.key_columns])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_other_{c}")) for c in dim.key_columns])
+    return rows.join(renamed, same, how)
+
+
 def new_members(
     dim: Dimension,
     obs: DataFrame,
@@ -208,7 +217,7 @@ def new_members(
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
 ) -> DataFrame:
     """Members of ``obs`` absent from ``existing``, keyed from ``key_start + 1`` by first arrival."""
-    fresh = candidates(dim, obs).join(existing.select(*dim.key_columns), dim.key_columns, "left_anti")
+    fresh = match_members(dim, candidates(dim, obs), existing, "left_anti")
     numbered = number_rows(
         fresh, ["_first_id", "_first_pos"], dim.surrogate, start=key_start, bucket_width=bucket_width
     )
@@ -230,7 +239,10 @@ def natural_key_text(dim: Dimension) -> Column:
         kind = schema[name]
         col = F.col(name)
         if kind == "double":
-            parts.append(col.cast("string"))
+            text = col.cast("string")
+            # Very small and large values come with an exponent; a decimal writes them out.
+            plain = F.regexp_replace(text.cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+            parts.append(F.when(text.contains("E"), plain).otherwise(text))
         elif kind == "date":
             parts.append(F.date_format(col, "yyyy-MM-dd"))
         else:

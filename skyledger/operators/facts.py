@@ -11,19 +11,21 @@ allows and falls back to a sort-merge join otherwise.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.scalars import round_half_even_int, row_hash
-from skyledger.operators.dimensions import DIMENSIONS, Dimension, candidates
+from skyledger.operators.dimensions import DIMENSIONS, Dimension, candidates, match_members
 from skyledger.schemas import FACT, FACT_COLUMNS
 
 
 def lookup(dim: Dimension, members: DataFrame, obs: DataFrame) -> DataFrame:
     """The members whose natural keys occur in ``obs``: natural key columns plus the surrogate."""
     used = candidates(dim, obs).select(*dim.key_columns)
-    return members.select(*dim.key_columns, dim.surrogate).join(used, dim.key_columns, "left_semi")
+    return match_members(dim, members.select(*dim.key_columns, dim.surrogate), used, "left_semi")
 
 
 def _fact_side_keys(dim: Dimension) -> list[Column]:
@@ -36,16 +38,18 @@ def _fact_side_keys(dim: Dimension) -> list[Column]:
 
 
 def resolve_keys(obs: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
-    """Add ``<fact_key>`` for every dimension by an inner equi-join on its natural key."""
+    """Add ``<fact_key>`` for every dimension by an inner join on its natural key; NULL matches NULL."""
     out = obs
     for dim in DIMENSIONS:
         keys = _fact_side_keys(dim)
         tmp = [f"_k_{dim.table}_{i}" for i in range(len(keys))]
+        members = [f"_m_{dim.table}_{i}" for i in range(len(keys))]
         out = out.select("*", *[k.alias(t) for k, t in zip(keys, tmp)])
         table = lookups[dim.table].select(
-            *[F.col(c).alias(t) for c, t in zip(dim.key_columns, tmp)], F.col(dim.surrogate).alias(dim.fact_key)
+            *[F.col(c).alias(m) for c, m in zip(dim.key_columns, members)], F.col(dim.surrogate).alias(dim.fact_key)
         )
-        out = out.join(table, tmp, "inner").drop(*tmp)
+        same = reduce(and_, [F.col(t).eqNullSafe(F.col(m)) for t, m in zip(tmp, members)])
+        out = out.join(table, same, "inner").drop(*tmp, *members)
     return out
 
 

@@ -44,7 +44,18 @@ from skyledger.schemas import FACT_COLUMNS, RAW_COLUMNS, REQUIRED_FIELDS
 from skyledger.sources.tables import read_table, table_path
 from skyledger.sources.topic import read_messages
 
-_WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
+_WAREHOUSES: dict[tuple, Warehouse] = {}
+
+
+def _version(spark: SparkSession, folder: str, *tables: str) -> tuple:
+    """What identifies the present content of input tables: their files with sizes and times."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    found = []
+    for table in tables:
+        path = hadoop.Path(table_path(folder, table))
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found += sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path))
+    return (spark.sparkContext.applicationId, *tables, *found)
 
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,8 +79,8 @@ def accepted(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    """A warehouse holding one load of the whole topic (built once per application)."""
-    key = (spark.sparkContext.applicationId, table_path(folder, "topic_messages"))
+    """A warehouse holding one load of the whole topic (built once per application and input)."""
+    key = _version(spark, folder, "topic_messages")
     if key not in _WAREHOUSES:
         wh = fresh_warehouse(spark, "topic")
         load_messages(wh, read_table(spark, folder, "topic_messages"), "topic_messages", 0)
@@ -79,7 +90,7 @@ def topic_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 
 def history_then_topic(spark: SparkSession, folder: str) -> Warehouse:
     """A warehouse loaded from the landed history, then from the topic."""
-    key = (spark.sparkContext.applicationId, "history+" + table_path(folder, "topic_messages"))
+    key = _version(spark, folder, "weather_history", "topic_messages")
     if key not in _WAREHOUSES:
         wh = fresh_warehouse(spark, "incremental")
         load_raw_rows(wh, read_table(spark, folder, "weather_history"), "weather_history", 0)
@@ -89,7 +100,7 @@ def history_then_topic(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def history_warehouse(spark: SparkSession, folder: str) -> Warehouse:
-    key = (spark.sparkContext.applicationId, "history:" + table_path(folder, "weather_history"))
+    key = _version(spark, folder, "weather_history")
     if key not in _WAREHOUSES:
         wh = fresh_warehouse(spark, "history")
         load_raw_rows(wh, read_table(spark, folder, "weather_history"), "weather_history", 0)
@@ -456,8 +467,7 @@ def fetch_observations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_error_summary(spark: SparkSession, folder: str) -> DataFrame:
-    responses = read_table(spark, folder, "api_responses")
-    return FETCH.fetch_error_summary(_fetched(spark, folder), responses)
+    return FETCH.fetch_error_summary(read_table(spark, folder, "api_responses"))
 
 
 def invalid_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -471,21 +481,23 @@ def stale_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    root = f"{work_root(spark)}/skyledger/snapshot-{uuid.uuid4().hex[:12]}"
+    # One place per input folder: each run's snapshot replaces the one before for all readers.
+    root = f"{work_root(spark)}/skyledger/snapshots/{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
     SNAP.write_snapshot(SNAP.latest_observations(_fetched(spark, folder)), root)
     return SNAP.read_snapshot(spark, root)
 
 
 def produce(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The producer run: fetch, snapshot, publish. Returns (published messages, failure report)."""
+    """The producer run: fetch, snapshot, publish, report failures. Returns (published messages, failure report).
+
+    Both are read back from where the run stored them. Failed fetches don't stop it.
+    """
     run = f"{work_root(spark)}/skyledger/produce-{uuid.uuid4().hex[:12]}"
     fetched = _fetched(spark, folder)
     SNAP.write_snapshot(SNAP.latest_observations(fetched), f"{run}/snapshot")
     PUB.publish_to_folder(SNAP.read_snapshot(spark, f"{run}/snapshot"), f"{run}/topic")
-    failures = FETCH.latest_per_location(fetched, "error").join(
-        fetched.where(F.col("value").isNotNull()).select("location_id"), "location_id", "left_anti"
-    ).select("location_id", F.col("requested_at").alias("last_attempt"), F.col("error").alias("last_error"))
-    return PUB.read_published(spark, f"{run}/topic"), failures
+    FETCH.failure_report(fetched).write.parquet(f"{run}/failures")
+    return PUB.read_published(spark, f"{run}/topic"), spark.read.schema(FETCH.FAILURES).parquet(f"{run}/failures")
 
 
 def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -496,6 +508,17 @@ def produce_observations(spark: SparkSession, folder: str) -> DataFrame:
     return produce(spark, folder)[0]
 
 
+def fetch_failure_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Places that were requested without any success, as the producer run reports them."""
+    return produce(spark, folder)[1]
+
+
+def delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the topic received each fetched observation, and where or why not."""
+    attempts = spark.read.parquet(table_path(folder, "delivery_attempts"))
+    return PUB.delivery_report(read_table(spark, folder, "api_responses"), attempts)
+
+
 # -- learned models ---------------------------------------------------------------
 
 def condition_classifier(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ Plan of a message batch, with one shuffle of the message payload:
 2. That result is written to a staging folder, which cuts the lineage: the
    raw table, rejects, the nine dimensions and the facts all read it back,
    column-pruned, instead of re-parsing JSON.
-3. Raw ids are ``last raw id + bucket base + rank within bucket``; bucket
+3. The accepted rows are numbered and written once more. Raw ids are ``last raw id + bucket base + rank within bucket``; bucket
    bases come from a running total over one row per bucket.
 4. Each dimension groups its natural key (map-side partial aggregation, so a
    hot place costs nothing extra), anti-joins the existing members and numbers
@@ -50,6 +50,7 @@ from skyledger.plans.warehouse import (
     OFFSETS_TABLE,
     RAW_TABLE,
     REJECTS_TABLE,
+    TABLES,
     BatchState,
     Warehouse,
     _now,
@@ -57,10 +58,6 @@ from skyledger.plans.warehouse import (
 from skyledger.schemas import RAW_COLUMNS, REQUIRED_FIELDS
 from skyledger.sources.topic import shuffle_partitions
 
-# Largest bucket-base table (one row per topic partition and offset bucket)
-# that is broadcast to every task.
-MAX_BROADCAST_BUCKETS = 1_000_000
-
 
 @dataclass
 class LoadResult:
@@ -69,9 +66,9 @@ class LoadResult:
     counts: dict[str, int]
 
 
-def _count(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+def _count(df: DataFrame, name: str, key: str) -> tuple[DataFrame, Observation]:
     obs = Observation(name)
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+    return df.observe(obs, F.count(F.lit(1)).alias("rows"), F.max(key).cast("string").alias("largest")), obs
 
 
 class _Batch:
@@ -87,17 +84,40 @@ class _Batch:
         self.state: BatchState = state or wh.state()
         self.batch_id = wh.begin(self.state)
         self.counts: dict[str, tuple[int, int | None, int | None]] = {}
+        self.written: list[str] = []
+        self.staged: list[str] = []
 
     def write(self, table: str, df: DataFrame, key_start: int | None = None) -> int:
-        """Append the batch's rows to a table; the table's last key becomes ``key_start + rows``."""
-        counted, obs = _count(df, table)
+        """Append the batch's rows to a table; with ``key_start``, log the largest key written.
+
+        The key is the table's first column.
+        """
+        counted, obs = _count(df, table, TABLES[table].split()[0])
+        self.written.append(table)
         self.wh.write(table, counted, self.batch_id)
-        n = int(obs.get.get("rows", 0)) if obs.get else 0
-        self.counts[table] = (n, None if key_start is None else key_start + n, None)
+        seen = obs.get or {}
+        n, largest = int(seen.get("rows", 0)), seen.get("largest")
+        self.counts[table] = (n, None if key_start is None else max(key_start, int(largest or 0)), None)
         if self.after_write:
             self.after_write(table)
         return n
 
+    def staging(self) -> str:
+        """A new folder for this attempt's working tables."""
+        self.staged.append(self.wh.staging(self.batch_id))
+        return self.staged[-1]
+
+    def __enter__(self) -> _Batch:
+        return self
+
+    def __exit__(self, failed, *_) -> None:
+        """Remove this attempt's working tables and, if it failed, the rows it wrote."""
+        for path in self.staged:
+            self.wh.remove_own(path)
+        if failed:
+            for table in self.written:
+                self.wh.remove_own(f"{self.wh.path(table)}/batch_id={self.batch_id}")
+
     def set_marks(self, table: str, last_key: int | None = None, high_water: int | None = None) -> None:
         n, k, h = self.counts.get(table, (0, None, None))
         self.counts[table] = (n, k if last_key is None else last_key, h if high_water is None else high_water)
@@ -115,11 +135,6 @@ class _Batch:
         return LoadResult(self.batch_id, False, {t: n for t, (n, _, _) in self.counts.items()})
 
 
-def _bucket_count_bound(ranges: list, width: int) -> int:
-    """Upper bound on the number of (partition, offset bucket) pairs of a batch."""
-    return sum(r["max_offset"] // width - r["min_offset"] // width + 1 for r in ranges)
-
-
 def bucket_width_for(records: int, partitions: int, max_width: int = DEFAULT_BUCKET_WIDTH) -> int:
     """Offset bucket width giving about four buckets per shuffle partition.
 
@@ -174,18 +189,11 @@ def stage_messages(
     )
 
 
-def number_staged(staged: DataFrame, raw_last: int, buckets_bound: int) -> DataFrame:
-    """Accepted staged records with raw ids ``raw_last + 1, ...`` in (partition, offset) order.
-
-    The bucket-base table has at most ``buckets_bound`` rows (known from the
-    batch's offset ranges), so it is broadcast when that bound is small and
-    joined by shuffle otherwise.
-    """
+def number_staged(staged: DataFrame, raw_last: int) -> DataFrame:
+    """Accepted staged records with raw ids ``raw_last + 1, ...`` in (partition, offset) order."""
     accepted = staged.where(F.col("reason").isNull())
     sizes = accepted.groupBy("partition", "_bucket").agg(F.max("_local").alias("_n"))
     bases = bucket_bases(sizes, ["partition", "_bucket"], "_n", raw_last)
-    if buckets_bound <= MAX_BROADCAST_BUCKETS:
-        bases = F.broadcast(bases)
     return accepted.join(bases, ["partition", "_bucket"]).withColumn("id", F.col("_base") + F.col("_local"))
 
 
@@ -243,7 +251,7 @@ def _load_star(
     The dimension writes (and any ``also`` writes) do not depend on each other
     and run as concurrent jobs; the fact load follows once all are written.
     """
-    sys_ts = F.lit(batch.load_ts).cast("timestamp_ntz")
+    sys_ts = F.lit(batch.load_ts.isoformat(sep=" ")).cast("timestamp_ntz")  # text, so no time zone applies
 
     def extend(dim):
         start = batch.state.key(dim.table)
@@ -279,20 +287,27 @@ def load_messages(
     state = wh.state()
     if state.logged(source_id, source_batch_id):
         return LoadResult(None, True, {})
-    batch = _Batch(wh, source_id, source_batch_id, load_ts, after_write, state)
-    spark = wh.spark
+    with _Batch(wh, source_id, source_batch_id, load_ts, after_write, state) as batch:
+        return _load_messages(batch, messages, zone, bucket_width, star, parallel_writes)
+
+
+def _load_messages(
+    batch: _Batch, messages: DataFrame, zone: str, bucket_width: int | None, star: bool, parallel_writes: int
+) -> LoadResult:
+    spark = batch.wh.spark
     ranges_df = _offset_ranges(messages)
     ranges = ranges_df.collect()
     partitions = shuffle_partitions(spark)
     width = bucket_width or bucket_width_for(sum(r["records"] for r in ranges), partitions)
-    staged_path = wh.staging(batch.batch_id)
-    stage_messages(messages, _landed_keys(batch, ranges), zone, width, partitions).write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-
+    checked_path, numbered_path = batch.staging(), batch.staging()
+    stage_messages(messages, _landed_keys(batch, ranges), zone, width, partitions).write.parquet(checked_path)
+    staged = spark.read.parquet(checked_path)
     rejects = staged.where(F.col("reason").isNotNull()).select("value", "partition", "offset", "timestamp", "reason")
 
+    # Ids are given once; the raw table, all dimensions and the facts read the numbered rows.
     raw_last = batch.state.key(RAW_TABLE)
-    numbered = number_staged(staged, raw_last, _bucket_count_bound(ranges, width))
+    number_staged(staged, raw_last).write.parquet(numbered_path)
+    numbered = spark.read.parquet(numbered_path)
     raw = numbered.select(
         "id", "date_downloads", "time_downloads",
         *[F.col(f"raw_{k}").alias(k) for k in RAW_COLUMNS if k not in ("id", "date_downloads", "time_downloads")],
@@ -302,23 +317,18 @@ def load_messages(
         lambda: batch.write(REJECTS_TABLE, rejects),
         lambda: batch.write(RAW_TABLE, raw, key_start=raw_last),
     ]
-    obs = numbered.select("id", "date_downloads", "time_downloads", *OBSERVATION_COLUMNS)
-    if not star:
+    if star:
+        obs = numbered.select("id", "date_downloads", "time_downloads", *OBSERVATION_COLUMNS)
+        # Raw ids of a message batch are dense and every accepted record yields a
+        # fact, so fact ids follow from raw ids without another numbering pass.
+        _load_star(batch, obs, lambda resolved, start: fact_rows(
+            resolved, F.lit(start) + F.col("id") - F.lit(raw_last)), also=landing, parallel=parallel_writes)
+        accepted = batch.counts[RAW_TABLE][0]
+        batch.set_marks(FACT_TABLE, high_water=raw_last + accepted if accepted else batch.state.mark())
+    else:
         _run_together(landing, parallel_writes)
-        batch.write(OFFSETS_TABLE, spark.createDataFrame(ranges, ranges_df.schema))
-        result = batch.commit()
-        wh.remove_own(staged_path)
-        return result
-    # Raw ids of a message batch are dense and every accepted record yields a
-    # fact, so fact ids follow from raw ids without another numbering pass.
-    _load_star(batch, obs, lambda resolved, start: fact_rows(
-        resolved, F.lit(start) + F.col("id") - F.lit(raw_last)), also=landing, parallel=parallel_writes)
-    accepted = batch.counts[RAW_TABLE][0]
-    batch.set_marks(FACT_TABLE, high_water=raw_last + accepted if accepted else batch.state.mark())
     batch.write(OFFSETS_TABLE, spark.createDataFrame(ranges, ranges_df.schema))
-    result = batch.commit()
-    wh.remove_own(staged_path)
-    return result
+    return batch.commit()
 
 
 def load_raw_rows(
@@ -339,8 +349,12 @@ def load_raw_rows(
     state = wh.state()
     if state.logged(source_id, source_batch_id):
         return LoadResult(None, True, {})
-    batch = _Batch(wh, source_id, source_batch_id, load_ts, after_write, state)
-    spark = wh.spark
+    with _Batch(wh, source_id, source_batch_id, load_ts, after_write, state) as batch:
+        return _load_raw_rows(batch, raw_rows, land)
+
+
+def _load_raw_rows(batch: _Batch, raw_rows: DataFrame, land: bool) -> LoadResult:
+    spark = batch.wh.spark
     if land:
         landed = raw_rows.select(*RAW_COLUMNS, F.lit(None).cast("int").alias("partition"),
                                  F.lit(None).cast("bigint").alias("offset"))
@@ -349,7 +363,7 @@ def load_raw_rows(
         batch.set_marks(RAW_TABLE, last_key=max(batch.state.key(RAW_TABLE), int(raw_max or 0)))
     mark = batch.state.mark()
     pending = raw_rows.where(F.col("id") > F.lit(mark))
-    staged_path = wh.staging(batch.batch_id)
+    staged_path = batch.staging()
     with_raw_checks(pending).select(
         "id", "date_downloads", "time_downloads", "usable", "problems", *OBSERVATION_COLUMNS
     ).write.parquet(staged_path)
@@ -361,6 +375,4 @@ def load_raw_rows(
         also=[lambda: batch.write(ISSUES_TABLE, issues)])
     top = staged.where("usable").agg(F.max("id")).first()[0]
     batch.set_marks(FACT_TABLE, high_water=max(mark, int(top or 0)))
-    result = batch.commit()
-    wh.remove_own(staged_path)
-    return result
+    return batch.commit()

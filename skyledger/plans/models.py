@@ -26,19 +26,22 @@ def _held_out(key: Column) -> Column:
 
 
 def condition_classifier(accepted: DataFrame, trees: int = 30, depth: int = 8, seed: int = 7) -> DataFrame:
-    """Train on 80% of messages; return held-out rows with actual and predicted condition group."""
+    """Train on 80% of messages; return every message with its actual and predicted condition group.
+
+    Messages with equal measurements are all held out or all trained on.
+    """
     data = accepted.select(
         "id", *[F.col(c).cast("double").alias(c) for c in CLASSIFIER_FEATURES],
         F.col("conditions")[0]["main"].alias("condition_group"),
-    ).withColumn("_test", _held_out(F.col("id")))
+    ).withColumn("held_out", _held_out(F.concat_ws("|", *CLASSIFIER_FEATURES)))
     label = StringIndexer(inputCol="condition_group", outputCol="label", handleInvalid="keep")
     features = VectorAssembler(inputCols=list(CLASSIFIER_FEATURES), outputCol="features", handleInvalid="skip")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=seed)
-    model = Pipeline(stages=[label, features, forest]).fit(data.where(~F.col("_test")))
+    model = Pipeline(stages=[label, features, forest]).fit(data.where(~F.col("held_out")))
     names = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=model.stages[0].labels)
-    scored = names.transform(model.transform(data.where(F.col("_test"))))
+    scored = names.transform(model.transform(data))
     return scored.select(
-        "id", "condition_group", "predicted_group",
+        "id", "held_out", "condition_group", "predicted_group",
         (F.col("condition_group") == F.col("predicted_group")).alias("correct"),
     )
 
@@ -46,16 +49,19 @@ def condition_classifier(accepted: DataFrame, trees: int = 30, depth: int = 8, s
 def _lagged(observations: DataFrame, lags: int) -> DataFrame:
     """Each observation with the temperatures and hour gaps of the ``lags`` before it.
 
-    Neighbours are taken within (place, UTC day of ``dt``): a window per
-    place-day holds at most one day of one place, however hot the place.
+    Neighbours are taken within a place and UTC day, to which the day before is
+    added: so a window holds two days of one place, however hot the place.
     """
+    w = Window.partitionBy("name", "sys_country", "_day").orderBy("dt")
     day = F.floor(F.col("dt") / 86400)
-    w = Window.partitionBy("name", "sys_country", day).orderBy("dt")
-    out = observations.select("name", "sys_country", "dt", F.col("main_temp").alias("temp"))
+    out = observations.select(
+        "name", "sys_country", "dt", F.col("main_temp").alias("temp"), F.explode(F.array(day, day + 1)).alias("_day")
+    )
     for k in range(1, lags + 1):
         out = out.withColumn(f"lag{k}", F.lag("temp", k).over(w)).withColumn(
             f"gap{k}", (F.col("dt") - F.lag("dt", k).over(w)) / 3600.0
         )
+    out = out.where(F.col("_day") == day).drop("_day")
     angle = 2 * 3.141592653589793 * F.pmod(F.col("dt"), F.lit(86400)) / 86400
     return out.withColumn("hod_sin", F.sin(angle)).withColumn("hod_cos", F.cos(angle))
 
@@ -63,11 +69,12 @@ def _lagged(observations: DataFrame, lags: int) -> DataFrame:
 def temperature_forecast(observations: DataFrame, lags: int = 1) -> DataFrame:
     """Per place, the temperature one hour after its latest observation.
 
-    A linear model on the previous ``lags`` temperatures of the same place and
-    day, their distances in hours and the time of day is trained outside a
+    A linear model on the previous ``lags`` temperatures of the same place, their distances in hours and the time of day is trained outside a
     hashed 20% hold-out; ``holdout_mae`` and ``persistence_mae`` (repeating the
     previous temperature) on the hold-out are attached to every row.
     """
+    # Repeated payloads would tie and make the hold-out too easy.
+    observations = observations.groupBy("name", "sys_country", "dt").agg(F.avg("main_temp").alias("main_temp"))
     inputs = [f"lag{k}" for k in range(1, lags + 1)] + [f"gap{k}" for k in range(1, lags + 1)] + ["hod_sin", "hod_cos"]
     rows = _lagged(observations, lags).dropna(subset=inputs).withColumn(
         "_test", _held_out(F.concat_ws("|", "name", "sys_country", F.col("dt").cast("string")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions import json_values as J
+from skyledger.functions.scalars import round_half_even_int
 from skyledger.operators.raw import with_raw_checks
 from skyledger.operators.validate import inspect, parse
 
@@ -168,32 +169,24 @@ def _keys(value: F.Column) -> F.Column:
 
 def schema_drift_fields(records: DataFrame) -> DataFrame:
     """Payload keys outside the loader's used set, with the number of records carrying each."""
-    objects = parse(records).where(F.col("is_object")).select("partition", "offset", "payload")
     as_map = F.try_variant_get(F.col("payload"), "$", "map<string,variant>")
-    top = objects.select("partition", "offset", F.explode(as_map).alias("key", "v"))
-    nested = top.where(F.col("key") != "weather").select(
-        "partition", "offset", F.transform(_keys(F.col("v")), lambda k: F.concat_ws(".", F.col("key"), k)).alias("p")
-    )
-    elements = top.where(F.col("key") == "weather").select(
-        "partition", "offset",
-        F.transform(
-            F.flatten(F.transform(
-                F.coalesce(F.try_variant_get(F.col("v"), "$", "array<variant>"), F.array().cast("array<variant>")),
-                _keys,
-            )),
-            lambda k: F.concat(F.lit("weather[]."), k),
-        ).alias("p"),
-    )
-    paths = (
-        top.select("partition", "offset", F.array("key").alias("p"))
-        .unionByName(nested)
-        .unionByName(elements)
-        .select("partition", "offset", F.explode("p").alias("path"))
-    )
+    none = F.array().cast("array<variant>")
+
+    def paths(entry: F.Column) -> F.Column:
+        key, value = entry["key"], entry["value"]
+        own = F.transform(_keys(value), lambda k: F.concat(key, F.lit("."), k))
+        elements = F.when(key == "weather", F.coalesce(F.try_variant_get(value, "$", "array<variant>"), none)).otherwise(none)
+        listed = F.transform(F.flatten(F.transform(elements, _keys)), lambda k: F.concat(F.lit("weather[]."), k))
+        return F.concat(F.array(key), own, listed)
+
+    found = F.array_distinct(F.flatten(F.transform(F.map_entries(as_map), paths)))
     return (
-        paths.where(~F.col("path").isin(*USED_PATHS))
+        parse(records)
+        .where(F.col("is_object"))
+        .select(F.explode(found).alias("path"))
+        .where(~F.col("path").isin(*USED_PATHS))
         .groupBy("path")
-        .agg(F.count_distinct("partition", "offset").alias("messages"))
+        .agg(F.count("*").alias("messages"))
     )
 
 
@@ -228,7 +221,7 @@ def timezone_changes(accepted: DataFrame) -> DataFrame:
 
 def wind_rounding_audit(accepted: DataFrame) -> DataFrame:
     speed = F.col("wind_speed")
-    return accepted.groupBy(F.bround(speed, 0).cast("int").alias("speed")).agg(
+    return accepted.groupBy(round_half_even_int(speed).alias("speed")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.count(F.when(speed != F.floor(speed), 1)).alias("fractional"),
         F.count(F.when(speed - F.floor(speed) == 0.5, 1)).alias("halves"),

@@ -9,6 +9,7 @@ streaming load then reads that folder.
 from __future__ import annotations
 
 import uuid
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from skyledger.sources.tables import read_table
 from skyledger.streaming.star_stream import catch_up_run as run_catch_up
 from skyledger.streaming.star_stream import start_star_stream, topic_stream
 
+ROWS_PER_FILE = 1_000_000
+
 STREAM_COLUMNS = (
     "weather_id", "stage_fact_weather_id", "hash", "dim_date_id", "dim_time_id", "dim_coordinates_id",
     "dim_sun_light_id", "dim_timezone_id", "dim_timezone_name_id", "dim_weather_descr_id", "dim_clouds_id",
@@ -39,18 +42,25 @@ def _set_mtimes(spark: SparkSession, folder: str, seen: set[str], mtime_ms: int)
 
 
 def write_arrivals(spark: SparkSession, topic: DataFrame, folder: str, files: int, first: int = 0,
-                   last: int | None = None, seen: set[str] | None = None) -> None:
-    """Append chunks ``first..last-1`` of the topic (cut into ``files`` runs) as one file each."""
+                   last: int | None = None, seen: set[str] | None = None) -> int:
+    """Append runs ``first..last-1`` of the topic, cut into ``files`` runs, one after another.
+
+    Returns the number of files that hold one run: one per ``ROWS_PER_FILE`` records.
+    """
     keys = number_rows(topic.select("partition", "offset").distinct(), ["offset"], "_rn", leading=["partition"])
     n = keys.count()
     runs = topic.join(keys, ["partition", "offset"]).withColumn(
         "_run", F.floor((F.col("_rn") - 1) * F.lit(files) / F.lit(max(n, 1)))
     )
+    cut = f"{_run_root(spark, 'runs')}"
+    runs.write.partitionBy("_run").parquet(cut)
+    per_run = max(1, ceil(n / files / ROWS_PER_FILE))
     seen = set() if seen is None else seen
     for i in range(first, files if last is None else last):
-        chunk = runs.where(F.col("_run") == i).drop("_run", "_rn").orderBy("partition", "offset")
-        chunk.coalesce(1).write.mode("append").parquet(folder)
+        chunk = spark.read.parquet(cut).where(F.col("_run") == i).drop("_run", "_rn")
+        chunk.repartitionByRange(per_run, "partition", "offset").write.mode("append").parquet(folder)
         _set_mtimes(spark, folder, seen, 1_700_000_000_000 + i * 1000)
+    return per_run
 
 
 def _run_root(spark: SparkSession, name: str) -> str:
@@ -59,10 +69,10 @@ def _run_root(spark: SparkSession, name: str) -> str:
 
 def _stream_load(spark: SparkSession, sf_dir: str, star: bool = True, files: int = 6) -> Warehouse:
     root = _run_root(spark, "stream")
-    write_arrivals(spark, read_table(spark, sf_dir, "topic_messages"), f"{root}/source", files)
+    per_run = write_arrivals(spark, read_table(spark, sf_dir, "topic_messages"), f"{root}/source", files)
     wh = Warehouse(spark, f"{root}/warehouse")
     wh.init()
-    query = start_star_stream(wh, topic_stream(spark, f"{root}/source", 1), f"{root}/checkpoint", star=star)
+    query = start_star_stream(wh, topic_stream(spark, f"{root}/source", per_run), f"{root}/checkpoint", star=star)
     query.awaitTermination()
     return wh
 
@@ -93,7 +103,7 @@ class _Stop(RuntimeError):
 def resume_stream(spark: SparkSession, sf_dir: str, stop_at_write: int = 25) -> DataFrame:
     """Stop the stream in the middle of a micro-batch, then restart it from its checkpoint."""
     root = _run_root(spark, "resume")
-    write_arrivals(spark, read_table(spark, sf_dir, "topic_messages"), f"{root}/source", 6)
+    per_run = write_arrivals(spark, read_table(spark, sf_dir, "topic_messages"), f"{root}/source", 6)
     wh = Warehouse(spark, f"{root}/warehouse")
     wh.init()
     writes: list[str] = []
@@ -103,13 +113,13 @@ def resume_stream(spark: SparkSession, sf_dir: str, stop_at_write: int = 25) ->
         if len(writes) == stop_at_write:
             raise _Stop(f"stopped at write {stop_at_write}")
 
-    stream = topic_stream(spark, f"{root}/source", 1)
+    stream = topic_stream(spark, f"{root}/source", per_run)
     first = start_star_stream(wh, stream, f"{root}/checkpoint", after_write=crash)
     try:
         first.awaitTermination()
     except Exception:
         pass
-    second = start_star_stream(wh, topic_stream(spark, f"{root}/source", 1), f"{root}/checkpoint")
+    second = start_star_stream(wh, topic_stream(spark, f"{root}/source", per_run), f"{root}/checkpoint")
     second.awaitTermination()
     return facts(wh).select(*STREAM_COLUMNS)
 
