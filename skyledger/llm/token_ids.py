@@ -33,6 +33,8 @@ class TokenEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         normalizer = self._tokenizer.normalizer
         self._small_letters = normalizer is not None and normalizer.normalize_str("A") == "a"
+        # Where white space gives no token, words need not be told apart by what precedes them.
+        self._drops_space = self._library_ids([" \n"]) == [b""]
         tokens = [self._tokenizer.id_to_token(i) or "" for i in range(self._tokenizer.get_vocab_size())]
         self._last = np.array([token.endswith("</w>") for token in tokens])
         self._first = np.array([token.startswith("Ġ") for token in tokens])
@@ -93,10 +95,14 @@ class TokenEncoder:
             words, gaps = text.split(), text.count(" ") + text.count("\n")
             if len(words) == gaps + 1 and len("".join(words)) + gaps == len(text):
                 # All white space is single spaces and line feeds between two words.
-                cut = [line.split(" ") for line in text.split("\n")]
-                first.append([line[0] if i == 0 else "\n" + line[0] for i, line in enumerate(cut)])
-                for line in cut:
-                    del line[0]
+                if self._drops_space:
+                    cut = [words]
+                    first.append([""])
+                else:
+                    cut = [line.split(" ") for line in text.split("\n")]
+                    first.append([line[0] if i == 0 else "\n" + line[0] for i, line in enumerate(cut)])
+                    for line in cut:
+                        del line[0]
                 spaced += cut
                 lines.append(len(cut))
             else:
@@ -108,7 +114,7 @@ class TokenEncoder:
         out, line = [], iter(spaced)
         for words, n in zip(first, lines, strict=True):
             if n:
-                out.append(b"".join([x for word in words for x in (as_is(word), *map(after_space, next(line)))]))
+                out.append(b"".join([as_is(word) + b"".join(map(after_space, next(line))) for word in words]))
             else:
                 out.append(b"".join(map(as_is, words)))
         return out

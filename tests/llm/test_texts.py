@@ -269,9 +269,9 @@ def test_scores_beat_word_frequencies(spark):
 def test_code_tree_is_a_complete_code():
     tree = context_mixing.CodeTree(np.array([5.0, 1, 1, 8, 3, 40]))
     assert sum(2.0 ** -tree.depth) == 1
-    owner, _, bit = tree.path(np.arange(6))
-    codes = {tuple(bit[owner == i]) for i in range(6)}
-    assert len(codes) == 6 and min(codes, key=len) == tuple(bit[owner == 5])
+    owner, at = tree.path(np.arange(6))
+    codes = [tuple(tree.bit[at[owner == i]]) for i in range(6)]
+    assert len(set(codes)) == 6 and min(codes, key=len) == codes[5]
 
 
 def test_empty_tables(spark, docs, tmp_path):
