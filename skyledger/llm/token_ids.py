@@ -16,7 +16,7 @@ from itertools import islice
 import numpy as np
 
 #: Words remembered by one process. Beyond it, the half met last is forgotten.
-REMEMBERED = 1_200_000
+REMEMBERED = 800_000
 
 _SPACE = "\t-\r \x85\xa0  -     　"
 _SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
