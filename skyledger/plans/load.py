@@ -15,8 +15,9 @@ Plan of a message batch, with one shuffle of the message payload:
 2. That result is written to a staging folder, which cuts the lineage: the
    raw table, rejects, the nine dimensions and the facts all read it back,
    column-pruned, instead of re-parsing JSON.
-3. The accepted rows are numbered and written once more. Raw ids are ``last raw id + bucket base + rank within bucket``; bucket
-   bases come from a running total over one row per bucket.
+3. The accepted rows are numbered and written once more. Raw ids are ``last raw id
+   + bucket base + rank within bucket``; bucket bases come from a running total over
+   one row per bucket.
 4. Each dimension groups its natural key (map-side partial aggregation, so a
    hot place costs nothing extra), anti-joins the existing members and numbers
    the new ones by first arrival.
@@ -167,7 +168,7 @@ def stage_messages(
     both = rows.unionByName(marks).withColumn("_bucket", F.floor(F.col("offset") / F.lit(bucket_width)))
     # An explicit count: adaptive execution must not coalesce this shuffle,
     # since the JSON parsing runs after it.
-    n = partitions or shuffle_partitions(messages.sparkSession)
+    n = partitions or shuffle_partitions(messages.sparkSession, messages.count())
     clustered = both.repartition(n, "partition", "_bucket")
     per_record = Window.partitionBy("partition", "_bucket", "offset").orderBy("_src")
     fresh = clustered.withColumn("_rn", F.row_number().over(per_record)).where(
@@ -297,8 +298,9 @@ def _load_messages(
     spark = batch.wh.spark
     ranges_df = _offset_ranges(messages)
     ranges = ranges_df.collect()
-    partitions = shuffle_partitions(spark)
-    width = bucket_width or bucket_width_for(sum(r["records"] for r in ranges), partitions)
+    records = sum(r["records"] for r in ranges)
+    partitions = shuffle_partitions(spark, records)
+    width = bucket_width or bucket_width_for(records, partitions)
     checked_path, numbered_path = batch.staging(), batch.staging()
     stage_messages(messages, _landed_keys(batch, ranges), zone, width, partitions).write.parquet(checked_path)
     staged = spark.read.parquet(checked_path)

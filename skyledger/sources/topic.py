@@ -8,10 +8,15 @@ it offline, in batch and as a file stream.
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.schemas import TOPIC
 
+#: Records that one task parses; at about 1 KB each, a few hundred MB.
+RECORDS_PER_TASK = 250_000
+
 
 def read_topic(spark: SparkSession, path: str) -> DataFrame:
     """All rows of a topic table, redeliveries included."""
@@ -31,8 +36,9 @@ def read_kafka(spark: SparkSession, servers: str, topic: str, streaming: bool =
     )
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+def shuffle_partitions(spark: SparkSession, records: int) -> int:
+    """Tasks for the payload shuffle: the session's number, or more where they would get too many records."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), ceil(records / RECORDS_PER_TASK))
 
 
 def read_messages(topic: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -41,9 +47,10 @@ def read_messages(topic: DataFrame, partitions: int | None = None) -> DataFrame:
     Copies are removed after an explicit hash repartition on the record key.
     An explicit partition count keeps adaptive execution from coalescing the
     (small, before parsing) shuffle into a few tasks, so the JSON work that
-    follows stays spread over the cluster.
+    follows stays spread over the cluster. Without ``partitions``, the count follows
+    from the number of records, which Parquet keeps in its file footers.
     """
-    n = partitions or shuffle_partitions(topic.sparkSession)
+    n = partitions or shuffle_partitions(topic.sparkSession, topic.count())
     return (
         topic.repartition(n, "partition", "offset")
         .dropDuplicates(["partition", "offset"])

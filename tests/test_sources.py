@@ -5,9 +5,9 @@ import uuid
 
 from pyspark.sql import functions as F
 
-from messages import payload
+from messages import payload, records
 from skyledger.plans.warehouse import work_root
-from skyledger.sources import fetch, publish, snapshot
+from skyledger.sources import fetch, publish, snapshot, topic
 
 
 def test_fetch_snapshot_publish_round_trip(spark):
@@ -61,3 +61,14 @@ def test_fetch_classifies_bodies(spark):
     responses = spark.createDataFrame(rows, "response_id bigint, location_id bigint, requested_at timestamp, status int, body string")
     got = {r["response_id"]: r["error"] for r in fetch.fetch_observations(locations, responses).collect()}
     assert got == {10: None, 11: "bad_body", 12: "bad_body", 13: "http_503", 14: "timeout"}
+
+
+def test_payload_shuffle_grows_with_the_records(spark, monkeypatch):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert topic.shuffle_partitions(spark, 0) == usual
+    assert topic.shuffle_partitions(spark, 10**9) == 4000
+    monkeypatch.setattr(topic, "RECORDS_PER_TASK", 2)
+    sent = records(spark, [json.dumps(payload(id=i)).encode() for i in range(4 * usual)])
+    read = topic.read_messages(sent.union(sent))
+    assert read.rdd.getNumPartitions() == 4 * usual
+    assert read.count() == 4 * usual
