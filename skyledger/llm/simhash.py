@@ -181,16 +181,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The documents with one left of each near-duplicate group: that of the smallest id.
 
-    Of several rows with that same id, one stays.
+    Ids may be missing or repeated: a null id comes after all others, and texts with the
+    same id are told apart by their digest. Of several rows with the same id and text,
+    one stays.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, radius)
+    digest = F.unhex(F.md5(F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))))
+    key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), digest.alias("digest"))
+    keyed = docs.withColumn("_key", key)
+    groups = near_duplicate_groups(keyed, "_key", text_col, radius)
     kept = staged(
-        groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("_kept")).count(),
-        "simhash-kept",
+        groups.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias("_kept")).count(), "simhash-kept"
     )
-    match = docs[id_col].eqNullSafe(kept["_kept"])
+    match = F.col("_key") == F.col("_kept")
     repeated = kept.where("count > 1")
     if repeated.isEmpty():
-        return docs.join(kept, match, "left_semi")
-    single = docs.join(kept.where("count = 1"), match, "left_semi")
-    return single.unionByName(docs.join(repeated, match, "left_semi").dropDuplicates([id_col]))
+        return keyed.join(kept, match, "left_semi").drop("_key")
+    single = keyed.join(kept.where("count = 1"), match, "left_semi")
+    return single.unionByName(keyed.join(repeated, match, "left_semi").dropDuplicates(["_key"])).drop("_key")

@@ -160,6 +160,14 @@ def test_simhash_groups(docs):
     assert sorted(r.doc_id for r in left.collect()) == sorted(set(group))
 
 
+def test_each_group_keeps_one_document_whatever_its_ids(spark):
+    texts = [prose(i, 60) for i in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (None, texts[4]), (9, texts[5]), (9, texts[5])]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    found = Counter((r.doc_id, r.text) for r in left.collect())
+    assert found == Counter([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (9, texts[5])])
+
+
 @pytest.mark.parametrize("n", [3000, 20])
 def test_shard_links_find_every_link(n):
     rng = np.random.default_rng(3)
