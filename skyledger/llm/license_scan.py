@@ -3,13 +3,14 @@
 The templates' word sequences are winnowed into an inverted index. A text's sequences
 that occur in the index name candidate templates and where to look. A sequence
 alignment within a narrow band around that place then finds the matching words, so
-small changes of wording are tolerated.
+small changes of wording are tolerated, except in the phrases that tell licences apart.
+Full licence texts are aligned passage by passage, as parts may be missing or added.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.license_texts import TEMPLATES
+from skyledger.llm.license_texts import TELLING, TEMPLATES
 
 #: Words per indexed sequence, and sequences per window of the winnowing.
 GRAM = 3
@@ -27,20 +28,37 @@ WINDOW = 3
 BAND = 8
 #: Least share of a template's words that a report needs.
 LEAST_COVERAGE = 0.8
+#: Words per passage of a long template.
+PASSAGE = 128
+#: Least share of a long template's indexed sequences in a text worth aligning. A text with
+#: four fifths of the words has two fifths of the sequences or more.
+LEAST_SEQUENCES = 0.1
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 _WORD = re.compile(r"\w+")
 _FOUND = "array<struct<license: string, coverage: double, matched_words: int, start: bigint, end: bigint>>"
 
 
+def _line(words: np.ndarray) -> str:
+    """Word numbers as the characters of a string, which is quick to search."""
+    return words.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass")
+
+
 class LicenseScanner:
-    def __init__(self, templates: dict[str, str], least_coverage: float = LEAST_COVERAGE):
+    def __init__(
+        self, templates: dict[str, str], least_coverage: float = LEAST_COVERAGE, telling: dict[str, list[str]] = TELLING
+    ):
         cut = {name: _WORD.findall(text.lower()) for name, text in templates.items()}
         known = sorted({word for words in cut.values() for word in words})
         self._number = {word: i for i, word in enumerate(known, 1)}
         self._base = len(known) + 1
         self._templates = {name: np.array([self._number[w] for w in words]) for name, words in cut.items() if words}
         self._least = least_coverage
+        self._telling = {
+            name: [_line(np.array([self._number.get(w, 0) for w in _WORD.findall(phrase.lower())])) for phrase in telling.get(name, [])]
+            for name in self._templates
+        }
+        self._indexed: dict[str, int] = {}
         self._index: dict[int, list[tuple[str, int]]] = defaultdict(list)
         for name, words in self._templates.items():
             grams = self._grams(words)
@@ -48,6 +66,7 @@ class LicenseScanner:
             order = (grams * 0x9E3779B1) % (1 << 32)
             width = min(WINDOW, len(grams))
             chosen = {i + width - 1 - int(np.argmin(order[i : i + width][::-1])) for i in range(len(grams) - width + 1)}
+            self._indexed[name] = len(chosen)
             for at in sorted(chosen):
                 self._index[int(grams[at])].append((name, at))
         self._keys = np.array(sorted(self._index))
@@ -82,6 +101,55 @@ class LicenseScanner:
             row = new
         return best[1:] if best[0] else None
 
+    def _align_long(self, words: np.ndarray, template: np.ndarray, pairs: list[tuple[int, int]]) -> tuple[int, int, int] | None:
+        """Like ``_align``, for one copy of a long template; ``pairs`` are places in the template and the text."""
+        shifts: dict[int, Counter[int]] = defaultdict(Counter)
+        for offset, at in pairs:
+            shifts[offset // PASSAGE][at - offset] += 1
+        # Start where the text follows the template longest.
+        (start, shift), _ = max((((k, s), n) for k, seen in shifts.items() for s, n in seen.items()), key=lambda x: x[1])
+        spans, matched = [], 0
+        for passages in (range(start, len(template) // PASSAGE + 1), range(start - 1, -1, -1)):
+            near = shift
+            for k in passages:
+                if k not in shifts:
+                    continue
+                near_shift = max(shifts[k], key=lambda s: (shifts[k][s] - abs(s - near) / PASSAGE, -s))
+                if abs(near_shift - near) > len(template) // 4:
+                    continue  # of another copy, or a common phrase
+                part = template[k * PASSAGE : (k + 1) * PASSAGE]
+                at = near_shift + k * PASSAGE
+                same = at >= 0 and np.array_equal(words[at : at + len(part)], part)
+                found = (len(part), at, at + len(part) - 1) if same else self._align(words, part, at)
+                if found and found[0] * 2 > len(part):
+                    near = near_shift
+                    matched += found[0]
+                    spans.append(found[1:])
+        return (matched, min(a for a, _ in spans), max(b for _, b in spans)) if spans else None
+
+    def _long_copies(self, words: np.ndarray, name: str, pairs: list[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
+        """Every copy of a long template."""
+        while len({offset for offset, _ in pairs}) >= LEAST_SEQUENCES * self._indexed[name]:
+            found = self._align_long(words, self._templates[name], pairs)
+            if not found:
+                return
+            yield found
+            left = [(offset, at) for offset, at in pairs if not found[1] - GRAM < at <= found[2]]
+            if len(left) == len(pairs):
+                return
+            pairs = left
+
+    def _short_copies(self, words: np.ndarray, line: str, name: str, shifts: set[int]) -> Iterator[tuple[int, int, int]]:
+        """Alignments of a template at every place where it may stand and its telling phrases do."""
+        template, last = self._templates[name], None
+        for shift in sorted(shifts):
+            if last is not None and shift - last <= BAND // 2:
+                continue  # within the band of the alignment just made
+            last = shift
+            around = line[max(0, shift - BAND) : max(0, shift + len(template) + BAND)]
+            if all(phrase in around for phrase in self._telling[name]) and (found := self._align(words, template, shift)):
+                yield found
+
     def scan(self, text: str | None) -> list[dict]:
         """The licences found in a text, in text order; where findings overlap, the one with most words."""
         words = _WORD.findall((text or "").lower())
@@ -91,19 +159,20 @@ class LicenseScanner:
         hits = np.flatnonzero(np.isin(grams, self._keys)) if len(self._keys) else []
         if not len(hits):
             return []
-        places: dict[str, set[int]] = defaultdict(set)
+        places: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for at in hits.tolist():
             for name, offset in self._index[int(grams[at])]:
-                places[name].add(at - offset)
+                places[name].append((offset, at))
+        line = _line(ids)
         found = []
-        for name, shifts in places.items():
-            template, last = self._templates[name], None
-            for shift in sorted(shifts):
-                if last is not None and shift - last <= BAND // 2:
-                    continue  # within the band of the alignment just made
-                last = shift
-                matched, first, end = self._align(ids, template, shift) or (0, 0, 0)
-                if matched >= self._least * len(template):
+        for name, pairs in places.items():
+            template, telling = self._templates[name], self._telling[name]
+            if len(template) > 2 * PASSAGE:
+                alignments = self._long_copies(ids, name, pairs)
+            else:
+                alignments = self._short_copies(ids, line, name, {at - offset for offset, at in pairs})
+            for matched, first, end in alignments:
+                if matched >= self._least * len(template) and all(phrase in line[first : end + 1] for phrase in telling):
                     found.append((matched, -first, name, first, end, matched / len(template)))
         spans = None
         kept = []

@@ -245,6 +245,24 @@ def test_fingerprints_of_odd_texts(docs):
     assert prints.where("doc_id in (9, 0)").groupBy("doc_id").agg(F.size(same).alias("n")).where("n > 1").isEmpty()
 
 
+def test_related_licenses_are_told_apart():
+    scanner = license_scan.LicenseScanner(license_scan.TEMPLATES)
+
+    def found(text):
+        return [x["license"] for x in scanner.scan(f"{prose(1, 30)} {text} {prose(2, 30)}")]
+
+    for name, text in license_scan.TEMPLATES.items():
+        assert found(text) == [name]
+    assert found("licensed under the GNU General Public License, version 2") == ["GPL-2.0 reference"]
+    # No such versions or licences: a near wording must not stand in for them.
+    assert found("licensed under the GNU General Public License, version 9") == []
+    assert found("Released under the BSD License") == []
+    full = license_scan.TEMPLATES["GPL-2.0"]
+    assert found(f"{full} {prose(3, 40)} {full}") == ["GPL-2.0"] * 2
+    words = full.split()
+    assert found(" ".join(words[:900] + words[1200:])) == ["GPL-2.0"]
+
+
 def test_license_scan(spark, docs):
     notice = license_scan.TEMPLATES["MIT"].replace("copies of the Software, and", "copies of this Software and even")
     texts = [f"{prose(1, 50)}\n{notice}\n{prose(2, 50)}", f"Ünï {prose(4, 9)} Released under the MIT License. All rights reserved.", prose(7, 500)]
