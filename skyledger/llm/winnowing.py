@@ -1,7 +1,8 @@
 """Document fingerprints by winnowing: of every window of hashed word sequences, the smallest.
 
 Any passage of at least ``GRAM + WINDOW - 1`` words that two texts share gives them a
-common hash. Positions are kept, so that a match can be located. Both the rolling hash
+common hash. In scripts written without spaces, and in words longer than ``LONGEST``
+characters, each character counts as a word. Positions are kept, so that a match can be located. Both the rolling hash
 and the sliding minimum are built by doubling: two neighbouring stretches make one of
 twice the length. Everything is a DataFrame expression.
 """
@@ -18,6 +19,9 @@ PRIME = (1 << 31) - 1
 BASE = 1_000_003
 _POSITIONS = 1 << 32
 SPACE = r"[\x20\x09-\x0D]+"
+LONGEST = 40
+#: Thai, Lao, Tibetan, Burmese, Khmer, and Chinese and Japanese with their punctuation.
+UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u19E0-\u19FF\u2E80-\u9FFF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}]"
 
 
 def _pairs(column: str, step: int, join) -> Column:
@@ -32,6 +36,16 @@ def _rolled(power: int):
     return lambda a, b: (a * power + b) % PRIME
 
 
+def _words(text: Column) -> Column:
+    """The words of a text, with single characters where words aren't set apart."""
+    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
+    # Looking for a long word first is cheaper than taking every word's length.
+    long = rf"[^\x20\x09-\x0D]{{{LONGEST + 1}}}"
+    words = F.filter(F.split(spaced, SPACE), lambda w: w != "")
+    cut = F.flatten(F.transform(words, lambda w: F.when(F.length(w) > LONGEST, F.split(w, "")).otherwise(F.array(w))))
+    return F.when(spaced.rlike(long), F.filter(cut, lambda w: w != "")).otherwise(words)
+
+
 def add_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
     """Add ``name``: the selected hashes with their word positions, in text order, as integers.
 
@@ -40,7 +54,7 @@ def add_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
     with ``hashes`` and ``positions``.
     """
     step = f"_{name}"
-    words = F.filter(F.split(F.coalesce(text_col, F.lit("")), SPACE), lambda w: w != "")
+    words = _words(F.coalesce(text_col, F.lit("")))
     out = df.withColumn(step, F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(PRIME))))
     length, power = 1, BASE
     while length < GRAM:

@@ -245,6 +245,18 @@ def test_fingerprints_of_odd_texts(docs):
     assert prints.where("doc_id in (9, 0)").groupBy("doc_id").agg(F.size(same).alias("n")).where("n > 1").isEmpty()
 
 
+@pytest.mark.parametrize("signs", ["山川風雲雪光朝谷橋庭石木火水金土日月星空", "กขคงจฉชซญฎฏฐฑฒณดตถทธ", "abcdefghijklmnopqrst"])
+def test_texts_without_spaces_share_hashes_of_shared_passages(spark, signs):
+    rnd = random.Random(8)
+    start, shared, end, other = ("".join(rnd.choices(signs, k=n)) for n in (70, 60, 70, 200))
+    df = spark.createDataFrame([(start + shared, shared + end, other)], "a string, b string, c string")
+    for name in "abc":
+        df = winnowing.add_fingerprint(df, name, f"{name}_print")
+    a, b, c = (winnowing.hashes(f"{name}_print") for name in "abc")
+    near, far = df.select(winnowing.likeness(a, b), winnowing.likeness(a, c)).first()
+    assert near > 0.1 and far == 0
+
+
 def test_related_licenses_are_told_apart():
     scanner = license_scan.LicenseScanner(license_scan.TEMPLATES)
 
