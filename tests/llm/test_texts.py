@@ -304,6 +304,19 @@ def test_scores_beat_word_frequencies(spark):
         assert r.base_score == pytest.approx(base)
 
 
+def test_weights_fitted_to_training_texts_score_short_texts_better(spark, monkeypatch):
+    rows = [(i, prose(i, 15 if i % 5 == 0 else 150)[:: 1 if i % 2 else -1]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+
+    def held_out_score():
+        scores = context_mixing.model_scores(docs, F.col("doc_id") % 5 == 0)
+        return scores.where("held_out").agg(F.sum("score")).first()[0]
+
+    fitted = held_out_score()
+    monkeypatch.setattr(context_mixing, "_fit", lambda texts, mixer: None)
+    assert fitted > held_out_score()
+
+
 def test_code_tree_is_a_complete_code():
     tree = context_mixing.CodeTree(np.array([5.0, 1, 1, 8, 3, 40]))
     assert sum(2.0 ** -tree.depth) == 1
