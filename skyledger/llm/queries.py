@@ -8,7 +8,18 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import context_mixing, license_scan, mixture, packing, repetition, simhash, token_counts, token_files
+from skyledger.llm import (
+    context_mixing,
+    exact_search,
+    license_scan,
+    mixture,
+    packing,
+    repetition,
+    simhash,
+    token_alignment,
+    token_counts,
+    token_files,
+)
 from skyledger.llm.staging import shared_folder
 
 
@@ -68,3 +79,19 @@ def token_totals(spark: SparkSession, sf_dir: str, limit: int = 4096) -> DataFra
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document the mix of sources takes."""
     return mixture.mixed_sizes(_documents(spark, sf_dir))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five best other vectors for every fiftieth one, by inner product in steps of 1/256.
+
+    Vectors that are null, or hold a null or a component that isn't finite, take no part.
+    """
+    scaled = F.transform("embedding", lambda x: F.when(F.abs(x) < float("inf"), F.floor(x.cast("double") * 256)))
+    vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet").select("vec_id", scaled.alias("vector"))
+    found = exact_search.top_matches(vectors, "id % 50 = 0", 5, "vec_id")
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in each document, and in how many documents."""
+    return token_alignment.alignment_report(_documents(spark, sf_dir), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
