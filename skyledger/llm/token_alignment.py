@@ -15,11 +15,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, islice
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +29,9 @@ from pyspark.sql import functions as F
 from skyledger.llm.staging import staged
 
 #: Words remembered by one process. Beyond it, the half met last is forgotten.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
+#: Groups with more links than this have them counted by pair.
+LARGE_GROUP = 256
 #: Pairs of ids whose counts every task holds: the most frequent ones. The others are joined.
 SHARED_PAIRS = 1 << 20
 #: Different pairs that a task counts before it passes the counts on.
@@ -41,39 +42,44 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 _SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
-def shared_groups(a_ends: list[int], b_ends: list[int]) -> list[tuple[int, int]]:
-    """How many tokens of each side lie before the end of each group, in order.
+def shared_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
+    """The positions in ``a_ends`` of the ends that both sides have, in order.
 
-    Both lists rise and close with the same end.
+    Both arrays rise and close with the same end. All intervals of one depth are split
+    together; each looks for a common end from its middle outwards.
     """
-    groups = []
-    intervals = [(0, len(a_ends) - 1, 0, len(b_ends) - 1)] if a_ends else []  # the last tokens end together
-    while intervals:
-        a, a_last, b, b_last = intervals.pop()
-        middle = (a + a_last) // 2
-        if b < b_last:
-            for at in chain(range(middle, a_last), range(middle - 1, a - 1, -1)):
-                end = a_ends[at]
-                other = bisect_left(b_ends, end, b, b_last)
-                if other < b_last and b_ends[other] == end:
-                    intervals += [(at + 1, a_last, other + 1, b_last), (a, at, b, other)]
-                    break
-            else:
-                groups.append((a_last + 1, b_last + 1))
-        else:
-            groups.append((a_last + 1, b_last + 1))
-    return groups
+    first, last = np.array([0]), np.array([len(a_ends) - 1])  # the last end is common
+    step = np.array([0])
+    cuts = [last]
+    while len(first):
+        at = (first + last) // 2 + np.where(step % 2, -((step + 1) // 2), step // 2)
+        inside = (at >= first) & (at < last)
+        ends = a_ends[np.where(inside, at, 0)]
+        common = inside & (b_ends[np.searchsorted(b_ends, ends)] == ends)
+        on = ~common & (step <= last - first + 1)  # an interval without a common end is a group
+        cuts.append(at[common])
+        first, last = (
+            np.concatenate([first[common], at[common] + 1, first[on]]), np.concatenate([at[common], last[common], last[on]])
+        )
+        step = np.concatenate([np.zeros(2 * common.sum(), np.int64), step[on] + 1])
+        open_ = first < last
+        first, last, step = first[open_], last[open_], step[open_]
+    return np.sort(np.concatenate(cuts))
 
 
 class Aligned(NamedTuple):
-    """The alignment of a stretch of text; ``codes`` and ``weights`` count its links by pair of ids."""
+    """The alignment of a stretch of text.
+
+    ``codes`` has the pair of ids of each link, except in large groups: ``many`` counts
+    the links of theirs by pair.
+    """
 
     a: int
     b: int
     groups: int
     text: str
     codes: bytes
-    weights: bytes
+    many: tuple[tuple[int, int], ...]
 
 
 class TokenAligner:
@@ -94,50 +100,58 @@ class TokenAligner:
         self._b_bytes = [
             bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
+        self._a_sizes, self._b_sizes = (np.array(list(map(len, x))) for x in (self._a_bytes, self._b_bytes))
+        self._a_names, self._a_closing = (np.array([f"{i}{mark}" for i in range(len(tokens))], object) for mark in ",|")
+        self._b_names, self._b_closing = (np.array([f"{i}{mark}" for i in range(len(pieces))], object) for mark in ",;")
         self._words: dict[str, Aligned | None] = {}
 
-    def _tokens(self, text: str) -> tuple[list[int], list[int], list[int], list[int]] | None:
-        """Ids and byte ends of both sides for a text that starts with a space; None where bytes differ."""
-        a = self._a.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        b = self._b.encode(text[1:], num_threads=1)  # B adds the space itself
-        a_parts, b_parts = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
+    def _aligned(self, text: str, ends: list[int]) -> list[Aligned] | None:
+        """The alignment of each stretch of ``text``, which end at the bytes ``ends``.
+
+        The text starts with a space. None where a tokenizer doesn't give its bytes back.
+        """
+        a_ids = self._a.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        b_ids = self._b.encode(text[1:], num_threads=1)  # B adds the space itself
         whole = text.encode()
-        if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
+        if b"".join(map(self._a_bytes.__getitem__, a_ids)) != whole or b"".join(map(self._b_bytes.__getitem__, b_ids)) != whole:
             return None
-        return a, list(accumulate(map(len, a_parts))), b, list(accumulate(map(len, b_parts)))
+        a, b = np.array(a_ids), np.array(b_ids)
+        a_ends, b_ends = np.cumsum(self._a_sizes[a]), np.cumsum(self._b_sizes[b])
+        a_to = shared_cuts(a_ends, b_ends) + 1  # tokens of A before the end of each group
+        b_to = np.searchsorted(b_ends, a_ends[a_to - 1]) + 1
+        a_count, b_count = np.diff(a_to, prepend=0), np.diff(b_to, prepend=0)
+
+        # Each group's tokens of A, then those of B, each with the mark that follows it.
+        names = np.empty(len(a) + len(b), object)
+        a_names, b_names = self._a_names[a], self._b_names[b]
+        a_names[a_to - 1] = self._a_closing[a[a_to - 1]]
+        b_names[b_to - 1] = self._b_closing[b[b_to - 1]]
+        names[np.arange(len(a)) + np.repeat(b_to - b_count, a_count)] = a_names
+        names[np.arange(len(b)) + np.repeat(a_to, b_count)] = b_names
+        names = names.tolist()
 
-    def _aligned(self, text: str, ends: list[int]) -> list[Aligned] | None:
-        """The alignment of each stretch of ``text``, which end at the bytes ``ends``; None where bytes differ."""
-        tokens = self._tokens(text)
-        if tokens is None:
-            return None
-        a, a_ends, b, b_ends = tokens
         size = len(self._b_bytes)
-        found, groups, codes, weights = [], [], [], []
-        a_from = b_from = a_start = b_start = 0
-        stretch = iter(ends)
-        end = next(stretch)
-        for a_to, b_to in shared_groups(a_ends, b_ends):
-            if a_to - a_from == 1 and b_to - b_from == 1:
-                i, j = a[a_from], b[b_from]
-                groups.append(f"{i}|{j}")
-                codes.append(i * size + j)
-                weights.append(1)
-            else:
-                left, right = a[a_from:a_to], b[b_from:b_to]
-                groups.append(f"{','.join(map(str, left))}|{','.join(map(str, right))}")
-                right_counts = Counter(right).items()
-                for i, n in Counter(left).items():
-                    codes += [i * size + j for j, _ in right_counts]
-                    weights += [n * m for _, m in right_counts]
-            a_from, b_from = a_to, b_to
-            if a_ends[a_to - 1] >= end:
-                if a_ends[a_to - 1] > end:
-                    return None  # a group reaches over the end of a stretch
-                found.append(Aligned(a_to - a_start, b_to - b_start, len(groups), ";".join(groups),
-                                     np.array(codes, "<i8").tobytes(), np.array(weights, "<i8").tobytes()))
-                groups, codes, weights = [], [], []
-                a_start, b_start, end = a_to, b_to, next(stretch, 0)
+        links = a_count * b_count
+        large = np.flatnonzero(links > LARGE_GROUP)
+        links[large] = 0
+        link_to = np.cumsum(links)
+        group, nth = np.repeat(np.arange(len(links)), links), np.arange(int(link_to[-1]))
+        nth -= (link_to - links)[group]
+        codes = a[(a_to - a_count)[group] + nth // b_count[group]] * size + b[(b_to - b_count)[group] + nth % b_count[group]]
+        codes = codes.astype("<i8").tobytes()
+
+        closing = np.searchsorted(a_ends[a_to - 1], ends)  # the last group of each stretch
+        if (a_ends[a_to[closing] - 1] != ends).any():
+            return None  # a group reaches over the end of a stretch
+        many: dict[int, list[tuple[int, int]]] = {}
+        for i in large.tolist():
+            left, right = (Counter(x[to[i] - n[i] : to[i]].tolist()) for x, to, n in ((a, a_to, a_count), (b, b_to, b_count)))
+            many.setdefault(int(np.searchsorted(closing, i)), []).extend((x * size + y, n * m) for x, n in left.items() for y, m in right.items())
+        found, before = [], (0, 0, 0, 0)
+        for i, upto in enumerate(zip(a_to[closing].tolist(), b_to[closing].tolist(), (closing + 1).tolist(), link_to[closing].tolist(), strict=True)):
+            (a0, b0, g0, l0), (a1, b1, g1, l1) = before, upto
+            found.append(Aligned(a1 - a0, b1 - b0, g1 - g0, "".join(names[a0 + b0 : a1 + b1]), codes[8 * l0 : 8 * l1], tuple(many.get(i, ()))))
+            before = upto
         return found
 
     def _word(self, word: str) -> Aligned | None:
@@ -185,10 +199,12 @@ def _aligner(a_path: str, b_path: str) -> TokenAligner:
     return TokenAligner(a_path, b_path)
 
 
-def _summed(codes: bytes, weights: bytes) -> tuple[np.ndarray, np.ndarray]:
+def _summed(codes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Different codes in rising order, with the sum of their weights."""
-    different, where = np.unique(np.frombuffer(codes, "<i8"), return_inverse=True)
-    return different, np.bincount(where, np.frombuffer(weights, "<i8"), len(different)).astype("<i8")
+    order = np.argsort(codes)
+    codes = codes[order]
+    starts = np.flatnonzero(np.diff(codes, prepend=-1))
+    return codes[starts], np.add.reduceat(weights[order], starts) if len(starts) else starts
 
 
 def aligned_texts(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -213,9 +229,11 @@ def aligned_texts(docs: DataFrame, a_path: str, b_path: str, id_col: str = "doc_
                     if parts is None:
                         out.append((0, 0, 0, 0, "", b"", b""))
                         continue
-                    a, b, groups, texts, codes, weights = zip(*parts, strict=True)
-                    pairs, links = _summed(b"".join(codes), b"".join(weights))
-                    digest = hashlib.sha256(";".join(texts).encode()).hexdigest()
+                    a, b, groups, texts, codes, many = zip(*parts, strict=True)
+                    joined = np.frombuffer(b"".join(codes), "<i8")
+                    more = np.array([link for links in many for link in links], "<i8").reshape(-1, 2)
+                    pairs, links = _summed(np.append(joined, more[:, 0]), np.append(np.ones(len(joined), "<i8"), more[:, 1]))
+                    digest = hashlib.sha256("".join(texts)[:-1].encode()).hexdigest()
                     out.append((sum(a), sum(b), sum(groups), int(links.sum()), digest, pairs.tobytes(), links.tobytes()))
                 columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), [pa.int64()] * 4 + [pa.string(), pa.binary(), pa.binary()], strict=True)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *names, "groups_sha256", "pairs", "weights"])
@@ -231,7 +249,7 @@ def pair_counts(aligned: DataFrame, b_size: int) -> DataFrame:
 
         def merged() -> tuple[np.ndarray, np.ndarray]:
             new = np.frombuffer(b"".join(waiting), "<i8")
-            return _summed(codes.tobytes() + new.tobytes(), counts.tobytes() + np.ones(len(new), "<i8").tobytes())
+            return _summed(np.append(codes, new), np.append(counts, np.ones(len(new), "<i8")))
 
         size = 0
         for batch in batches:

@@ -6,9 +6,11 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pytest
 
-from skyledger.llm.token_alignment import _aligner, alignment_report, shared_groups
+from skyledger.llm import token_alignment
+from skyledger.llm.token_alignment import _aligner, alignment_report, shared_cuts
 
 A, B = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
 TEXTS = [
@@ -76,16 +78,29 @@ def test_words_of_real_texts(spark, small):
     aligner = _aligner(A, B)
     for text, parts in zip(texts, aligner.align(texts), strict=True):
         whole = aligner._whole(text) if text else None
-        assert (parts and ";".join(p.text for p in parts)) == (whole and whole.text)
+        assert (parts and "".join(p.text for p in parts)) == (whole and whole.text)
 
 
-def test_groups_end_at_every_common_end():
+def test_cuts_are_all_common_ends():
     made = random.Random(3)
     for _ in range(300):
         last = made.randint(1, 60)
         a, b = (sorted({last, *made.sample(range(1, last + 1), made.randint(0, last))}) for _ in range(2))
         common = sorted(set(a) & set(b))
-        assert shared_groups(a, b) == [(a.index(c) + 1, b.index(c) + 1) for c in common]
+        assert shared_cuts(np.array(a), np.array(b)).tolist() == [a.index(c) for c in common]
+
+
+def test_large_groups(monkeypatch):
+    """Links counted by pair are those listed one by one."""
+    found = []
+    for largest in (0, 1000):
+        monkeypatch.setattr(token_alignment, "LARGE_GROUP", largest)
+        parts = token_alignment.TokenAligner(A, B).align(["Größenwahn 123456789 antidisestablishmentarianism"])[0]
+        links = Counter(code for p in parts for code in np.frombuffer(p.codes, "<i8").tolist())
+        for code, n in (link for p in parts for link in p.many):
+            links[code] += n
+        found.append(links)
+    assert found[0] == found[1] and found[0]
 
 
 def test_no_documents(spark):
