@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import json_values as J
 from skyledger.operators import raw as RAW_OPS
-from skyledger.operators.facts import rows_after_mark
 from skyledger.operators.observations import OBSERVATION_COLUMNS
 from skyledger.plans import approx as A
 from skyledger.plans import models as M
@@ -31,6 +30,7 @@ from skyledger.operators.dimensions import BY_TABLE, DIMENSIONS, build_dimension
 from skyledger.operators.sequence import number_rows
 from skyledger.operators.stamp import stamp_ingest_time
 from skyledger.plans.load import load_messages, load_raw_rows
+from skyledger.plans.maintenance import compact
 from skyledger.plans.warehouse import (
     COUNTED_TABLES,
     FACT_TABLE,
@@ -139,7 +139,8 @@ def enforce_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_raw_ids(spark: SparkSession, folder: str) -> DataFrame:
-    return accepted(spark, folder).select("partition", "offset", "id")
+    keys = typed_records(spark, folder).select("partition", "offset").checkpoint(eager=True)
+    return number_rows(keys, ["offset"], "id", leading=["partition"])
 
 
 def stamp_ingest_time_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,11 +222,11 @@ def incremental_load_after_history(spark: SparkSession, folder: str) -> DataFram
 def new_dimension_members(spark: SparkSession, folder: str) -> DataFrame:
     """Members the topic load added to dimensions built from the history."""
     wh = history_then_topic(spark, folder)
-    log = wh.load_log().where(F.col("source_id") == "topic_messages").select("batch_id").distinct()
-    batch = [r["batch_id"] for r in log.collect()]
+    log = wh.load_log().where(F.col("source_id") == "weather_history").select("table_name", "last_key")
+    before = {r["table_name"]: r["last_key"] for r in log.collect()}
     parts = []
     for dim in DIMENSIONS:
-        added = wh.read(dim.table, batch)
+        added = wh.table(dim.table).where(F.col(dim.surrogate) > before[dim.table])
         parts.append(
             added.select(
                 F.lit(dim.table).alias("dimension"),
@@ -257,11 +258,11 @@ def pending_raw_rows(spark: SparkSession, folder: str, before: str = "2025-02-01
     history = read_table(spark, folder, "weather_history")
     wh = fresh_warehouse(spark, "pending")
     load_raw_rows(wh, history.where(F.col("date_downloads") < F.to_date(F.lit(before))), "weather_history", 0)
-    return rows_after_mark(history, facts(wh)).select(*RAW_COLUMNS)
+    return history.where(F.col("id") > wh.state().mark()).select(*RAW_COLUMNS)
 
 
-def multi_batch_load(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """Load the topic as ``k`` consecutive runs in (partition, offset) order."""
+def loaded_in_runs(spark: SparkSession, folder: str, k: int) -> Warehouse:
+    """A warehouse that got the topic as ``k`` consecutive runs in (partition, offset) order."""
     wh = fresh_warehouse(spark, "multi")
     topic = read_table(spark, folder, "topic_messages")
     ordered = number_rows(topic.select("partition", "offset").distinct(), ["offset"], "_rn", leading=["partition"])
@@ -275,7 +276,20 @@ def multi_batch_load(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
     for i in range(k):
         load_messages(wh, stored.where(F.col("_run") == i).drop("_run", "_rn"), "topic_runs", i)
     wh.remove_own(runs_path)
-    return facts(wh)
+    return wh
+
+
+def multi_batch_load(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The facts after loading the topic in ``k`` consecutive runs."""
+    return facts(loaded_in_runs(spark, folder, k))
+
+
+def compact_warehouse(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Load the topic in ``k`` runs, then merge the small files they left; one row per table."""
+    wh = loaded_in_runs(spark, folder, k)
+    merged = {m.table: m for m in compact(wh)}
+    rows = [(t, merged[t].rows, merged[t].files_before, merged[t].files_after) for t in COUNTED_TABLES]
+    return spark.createDataFrame(rows, "table_name string, rows_kept bigint, files_before bigint, files_after bigint")
 
 
 class Interrupted(RuntimeError):

@@ -6,18 +6,17 @@ loads rows an earlier loader already landed in the raw table.
 
 Plan of a message batch, with one shuffle of the message payload:
 
-1. Redelivered records are recognised by ``(partition, offset)``: keys landed
-   by committed batches whose offset ranges overlap this batch are unioned in
-   as markers, and the rows are hash-partitioned by ``(partition, offset
+1. Redelivered records are recognised by ``(partition, offset)``: landed keys
+   within this batch's offset ranges, if any, are unioned in as markers, and the rows are hash-partitioned by ``(partition, offset
    bucket)``. Inside that partitioning one window drops copies and records
    already landed, the body is parsed and validated once, and a second window
    counts accepted records within the bucket.
 2. That result is written to a staging folder, which cuts the lineage: the
    raw table, rejects, the nine dimensions and the facts all read it back,
    column-pruned, instead of re-parsing JSON.
-3. The accepted rows are numbered and written once more. Raw ids are ``last raw id
-   + bucket base + rank within bucket``; bucket bases come from a running total over
-   one row per bucket.
+3. Raw ids are ``last raw id + bucket base + rank within bucket``; the bases come from a
+   running total over one row per bucket. They are stored, and whoever reads the staged
+   rows joins that small table, so the message texts are written only twice.
 4. Each dimension groups its natural key (map-side partial aggregation, so a
    hot place costs nothing extra), anti-joins the existing members and numbers
    the new ones by first arrival.
@@ -48,11 +47,10 @@ from skyledger.plans.warehouse import (
     COUNTED_TABLES,
     FACT_TABLE,
     ISSUES_TABLE,
-    OFFSETS_TABLE,
     RAW_TABLE,
     REJECTS_TABLE,
     TABLES,
-    BatchState,
+    State,
     Warehouse,
     _now,
 )
@@ -76,15 +74,16 @@ class _Batch:
     """Bookkeeping of one load attempt."""
 
     def __init__(self, wh: Warehouse, source_id: str, source_batch_id: int, load_ts: datetime | None,
-                 after_write: Callable[[str], None] | None, state: BatchState | None = None):
+                 after_write: Callable[[str], None] | None, state: State | None = None):
         self.wh = wh
         self.source_id = source_id
         self.source_batch_id = source_batch_id
         self.load_ts = load_ts or _now()
         self.after_write = after_write
-        self.state: BatchState = state or wh.state()
+        self.state: State = state or wh.state()
         self.batch_id = wh.begin(self.state)
         self.counts: dict[str, tuple[int, int | None, int | None]] = {}
+        self.about: dict[str, object] = {}  # what the load log keeps of the batch as a whole
         self.written: list[str] = []
         self.staged: list[str] = []
 
@@ -124,15 +123,15 @@ class _Batch:
         self.counts[table] = (n, k if last_key is None else last_key, h if high_water is None else high_water)
 
     def visible(self, table: str) -> DataFrame:
-        return self.wh.read(table, self.state.committed)
+        return self.wh.read(table, state=self.state)
 
     def with_current(self, table: str) -> DataFrame:
-        return self.wh.read(table, [*self.state.committed, self.batch_id])
+        return self.wh.read(table, [*self.state.folders.get(table, []), self.batch_id])
 
     def commit(self) -> LoadResult:
         for table in COUNTED_TABLES:
             self.counts.setdefault(table, (0, None, None))
-        self.wh.commit(self.source_id, self.source_batch_id, self.batch_id, self.counts, self.load_ts)
+        self.wh.commit(self.state, self.source_id, self.source_batch_id, self.batch_id, self.counts, self.load_ts, **self.about)
         return LoadResult(self.batch_id, False, {t: n for t, (n, _, _) in self.counts.items()})
 
 
@@ -190,41 +189,44 @@ def stage_messages(
     )
 
 
-def number_staged(staged: DataFrame, raw_last: int) -> DataFrame:
-    """Accepted staged records with raw ids ``raw_last + 1, ...`` in (partition, offset) order."""
+def staged_bases(staged: DataFrame, raw_last: int) -> DataFrame:
+    """The raw id before the first accepted record of each bucket, following ``raw_last``."""
+    sizes = staged.where(F.col("reason").isNull()).groupBy("partition", "_bucket").agg(F.max("_local").alias("_n"))
+    return bucket_bases(sizes, ["partition", "_bucket"], "_n", raw_last)
+
+
+def number_staged(staged: DataFrame, bases: DataFrame) -> DataFrame:
+    """Accepted staged records with dense raw ids in (partition, offset) order."""
     accepted = staged.where(F.col("reason").isNull())
-    sizes = accepted.groupBy("partition", "_bucket").agg(F.max("_local").alias("_n"))
-    bases = bucket_bases(sizes, ["partition", "_bucket"], "_n", raw_last)
     return accepted.join(bases, ["partition", "_bucket"]).withColumn("id", F.col("_base") + F.col("_local"))
 
 
 def _offset_ranges(messages: DataFrame) -> DataFrame:
     return messages.groupBy("partition").agg(
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
-        F.count(F.lit(1)).alias("records"),
+        F.count(F.lit(1)).alias("records"), F.unix_micros(F.max("timestamp")).alias("newest"),
     )
 
 
 def _landed_keys(batch: _Batch, ranges: list) -> DataFrame:
-    """``(partition, offset)`` landed by committed batches whose offset ranges overlap these."""
-    spark = batch.wh.spark
-    empty = spark.createDataFrame([], "partition int, offset bigint")
-    if not ranges or not batch.state.committed:
-        return empty
-    overlap = None
+    """``(partition, offset)`` of landed records that lie within the batch's offset ranges.
+
+    The load log knows what was landed from each partition, so a batch of new records reads nothing.
+    """
+    overlap = F.lit(False)
+    found = False
     for r in ranges:
-        cond = (F.col("partition") == r["partition"]) & (F.col("max_offset") >= r["min_offset"]) & (
-            F.col("min_offset") <= r["max_offset"]
-        )
-        overlap = cond if overlap is None else overlap | cond
-    hits = [row["batch_id"] for row in batch.visible(OFFSETS_TABLE).where(overlap).select("batch_id").distinct().collect()]
-    if not hits:
-        return empty
-    keys = [batch.wh.read(t, hits).select("partition", "offset") for t in (RAW_TABLE, REJECTS_TABLE)]
-    return keys[0].where(F.col("offset").isNotNull()).unionByName(keys[1])
-
-
-def _run_together(tasks: list[Callable[[], object]], parallel: int = 1) -> None:
+        first, last = batch.state.offsets.get(str(r["partition"]), (1, 0))
+        if max(first, r["min_offset"]) <= min(last, r["max_offset"]):
+            overlap |= (F.col("partition") == r["partition"]) & F.col("offset").between(r["min_offset"], r["max_offset"])
+            found = True
+    if not found:
+        return batch.wh.spark.createDataFrame([], "partition int, offset bigint")
+    raw, rejects = (batch.visible(t).where(overlap).select("partition", "offset") for t in (RAW_TABLE, REJECTS_TABLE))
+    return raw.unionByName(rejects)
+
+
+def run_together(tasks: list[Callable[[], object]], parallel: int = 1) -> None:
     """Run independent writes, up to ``parallel`` as concurrent Spark jobs; re-raise the first failure.
 
     Small dimension writes are latency-bound (a few short stages each), so
@@ -259,7 +261,7 @@ def _load_star(
         added = new_members(dim, obs, batch.visible(dim.table), start).withColumn("sys_ts", sys_ts)
         return lambda: batch.write(dim.table, added, key_start=start)
 
-    _run_together([*(also or []), *[extend(dim) for dim in DIMENSIONS]], parallel)
+    run_together([*(also or []), *[extend(dim) for dim in DIMENSIONS]], parallel)
     lookups = {dim.table: lookup(dim, batch.with_current(dim.table), obs) for dim in DIMENSIONS}
     fact_start = batch.state.key(FACT_TABLE)
     facts = fact_id(resolve_keys(obs, lookups), fact_start).withColumn("sys_ts", sys_ts)
@@ -296,20 +298,18 @@ def _load_messages(
     batch: _Batch, messages: DataFrame, zone: str, bucket_width: int | None, star: bool, parallel_writes: int
 ) -> LoadResult:
     spark = batch.wh.spark
-    ranges_df = _offset_ranges(messages)
-    ranges = ranges_df.collect()
+    ranges = _offset_ranges(messages).collect()
     records = sum(r["records"] for r in ranges)
     partitions = shuffle_partitions(spark, records)
     width = bucket_width or bucket_width_for(records, partitions)
-    checked_path, numbered_path = batch.staging(), batch.staging()
+    checked_path, bases_path = batch.staging(), batch.staging()
     stage_messages(messages, _landed_keys(batch, ranges), zone, width, partitions).write.parquet(checked_path)
     staged = spark.read.parquet(checked_path)
     rejects = staged.where(F.col("reason").isNotNull()).select("value", "partition", "offset", "timestamp", "reason")
 
-    # Ids are given once; the raw table, all dimensions and the facts read the numbered rows.
     raw_last = batch.state.key(RAW_TABLE)
-    number_staged(staged, raw_last).write.parquet(numbered_path)
-    numbered = spark.read.parquet(numbered_path)
+    staged_bases(staged, raw_last).write.parquet(bases_path)
+    numbered = number_staged(staged, spark.read.parquet(bases_path))
     raw = numbered.select(
         "id", "date_downloads", "time_downloads",
         *[F.col(f"raw_{k}").alias(k) for k in RAW_COLUMNS if k not in ("id", "date_downloads", "time_downloads")],
@@ -328,8 +328,12 @@ def _load_messages(
         accepted = batch.counts[RAW_TABLE][0]
         batch.set_marks(FACT_TABLE, high_water=raw_last + accepted if accepted else batch.state.mark())
     else:
-        _run_together(landing, parallel_writes)
-    batch.write(OFFSETS_TABLE, spark.createDataFrame(ranges, ranges_df.schema))
+        run_together(landing, parallel_writes)
+    batch.about = {
+        "offsets": {r["partition"]: (r["min_offset"], r["max_offset"]) for r in ranges},
+        "records": staged.count(),
+        "newest_record_at": max((r["newest"] for r in ranges), default=None),
+    }
     return batch.commit()
 
 
