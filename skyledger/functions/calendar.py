@@ -82,3 +82,8 @@ def day_part_columns(hour: Column) -> list[Column]:
     """One column per part of the day, holding its label during its hours and NULL otherwise."""
     return [F.when(hour.between(first, last), F.lit(name)).alias(name) for name, first, last in DAY_PARTS]
 
+
+
+def epoch_hour(seconds: Column) -> Column:
+    """Whole hours since 1970 of an epoch in seconds, rounded down also before 1970."""
+    return ((seconds - F.pmod(seconds, F.lit(3600))) / 3600).cast("bigint")

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions import json_values as J
 from skyledger.operators import raw as RAW_OPS
+from skyledger.operators import series as SERIES
 from skyledger.operators.observations import OBSERVATION_COLUMNS
 from skyledger.plans import approx as A
 from skyledger.plans import models as M
 from skyledger.plans import reports as R
 from skyledger.plans import topic_reports as T
 from skyledger.sources import fetch as FETCH
+from skyledger.sources import outages as OUTAGES
 from skyledger.sources import publish as PUB
 from skyledger.sources import snapshot as SNAP
 
@@ -29,9 +31,11 @@ from skyledger.operators import validate as V
 from skyledger.operators.dimensions import BY_TABLE, DIMENSIONS, build_dimension, natural_key_text
 from skyledger.operators.sequence import number_rows
 from skyledger.operators.stamp import stamp_ingest_time
-from skyledger.plans.load import load_messages, load_raw_rows
-from skyledger.plans.maintenance import compact
+from skyledger.plans import maintenance as MAINTAIN
+from skyledger.plans.batches import batch_numbers, dimension_growth, load_in_batches, load_latency
+from skyledger.plans.load import load_messages, load_missed_answers, load_raw_rows
 from skyledger.plans.warehouse import (
+    ANSWERS_TABLE,
     COUNTED_TABLES,
     FACT_TABLE,
     RAW_TABLE,
@@ -287,7 +291,7 @@ def multi_batch_load(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
 def compact_warehouse(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Load the topic in ``k`` runs, then merge the small files they left; one row per table."""
     wh = loaded_in_runs(spark, folder, k)
-    merged = {m.table: m for m in compact(wh)}
+    merged = {m.table: m for m in MAINTAIN.compact(wh)}
     rows = [(t, merged[t].rows, merged[t].files_before, merged[t].files_after) for t in COUNTED_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows_kept bigint, files_before bigint, files_after bigint")
 
@@ -546,3 +550,65 @@ def temperature_forecast(spark: SparkSession, folder: str) -> DataFrame:
     cols = ["name", "sys_country", "dt", "main_temp"]
     history = with_raw_checks(read_table(spark, folder, "weather_history")).where("usable").select(*cols)
     return M.temperature_forecast(history.unionByName(typed_records(spark, folder).select(*cols)))
+
+
+# -- work on a loaded warehouse ---------------------------------------------------
+
+def backfill_missed_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts that a load of answers missing from the topic adds after a load of the topic."""
+    wh = fresh_warehouse(spark, "backfill")
+    load_messages(wh, read_table(spark, folder, "topic_messages"), "topic_messages", 0)
+    load_missed_answers(wh, read_table(spark, folder, "api_responses"), "api_responses", 0)
+    added = facts(wh).join(wh.table(ANSWERS_TABLE), F.col("weather_id") == F.col("id"))
+    return added.select(
+        "weather_id", "response_id", "stage_fact_weather_id", "hash", "date_downloads", "time_downloads",
+        *[c for c in FACT_COLUMNS if c.startswith("dim_")], "longitude", "latitude", "temperature", "time_calculation",
+    )
+
+
+def add_rain_and_gusts(spark: SparkSession, folder: str) -> DataFrame:
+    """All facts of history and topic, extended by rainfall and wind gusts."""
+    wh = history_then_topic(spark, folder)
+    MAINTAIN.add_rain_and_gusts(wh, read_table(spark, folder, "topic_messages"))
+    return wh.table(FACT_TABLE).select("weather_id", "stage_fact_weather_id", "hash", "temperature", "rain_1h", "wind_gust")
+
+
+def roll_back_load(spark: SparkSession, folder: str, k: int = 10, b: int = 6) -> DataFrame:
+    """Load the topic in ``k`` batches, undo those after the first ``b``, and count the rows of each table."""
+    wh = fresh_warehouse(spark, "rollback")
+    topic = read_table(spark, folder, "topic_messages")
+    load_in_batches(wh, topic, k)
+    before = {t: wh.table(t).count() for t in COUNTED_TABLES}
+    MAINTAIN.roll_back(wh, b)  # every batch is one version
+    rows = [(t, before[t], before[t] - left, left) for t in COUNTED_TABLES for left in [wh.table(t).count()]]
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_removed bigint, rows_left bigint")
+
+
+def load_latency_by_batch(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Load the topic in ``k`` batches and tell how long each batch's newest record waited."""
+    wh = fresh_warehouse(spark, "latency")
+    load_in_batches(wh, read_table(spark, folder, "topic_messages"), k)
+    return load_latency(wh)
+
+
+def dimension_growth_by_load(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    numbers = batch_numbers(read_table(spark, folder, "topic_messages"), k)
+    seen = typed_records(spark, folder).select("partition", "offset", "date_downloads", "time_downloads", *OBSERVATION_COLUMNS)
+    return dimension_growth(seen.join(numbers, ["partition", "offset"]).checkpoint(), k)
+
+
+# -- places over time -------------------------------------------------------------
+
+def fetch_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return OUTAGES.fetch_outages(read_table(spark, folder, "locations"), read_table(spark, folder, "fetch_log"))
+
+
+def hourly_temperature_series(spark: SparkSession, folder: str, longest_gap: int = 6) -> DataFrame:
+    return SERIES.hourly_series(facts(history_then_topic(spark, folder)), longest_gap)
+
+
+def neighbour_temperature_check(spark: SparkSession, folder: str, radius_km: float = 500.0) -> DataFrame:
+    seen = typed_records(spark, folder).select(
+        F.col("coord_lon").alias("longitude"), F.col("coord_lat").alias("latitude"), "dt", F.col("main_temp").alias("temperature")
+    )
+    return SERIES.neighbour_check(seen, radius_km)

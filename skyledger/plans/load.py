@@ -44,6 +44,7 @@ from skyledger.operators.sequence import DEFAULT_BUCKET_WIDTH, bucket_bases, num
 from skyledger.operators.stamp import stamp_ingest_time
 from skyledger.operators.validate import inspect, raw_texts
 from skyledger.plans.warehouse import (
+    ANSWERS_TABLE,
     COUNTED_TABLES,
     FACT_TABLE,
     ISSUES_TABLE,
@@ -382,3 +383,65 @@ def _load_raw_rows(batch: _Batch, raw_rows: DataFrame, land: bool) -> LoadResult
     top = staged.where("usable").agg(F.max("id")).first()[0]
     batch.set_marks(FACT_TABLE, high_water=max(mark, int(top or 0)))
     return batch.commit()
+
+
+def load_missed_answers(
+    wh: Warehouse,
+    answers: DataFrame,
+    source_id: str,
+    source_batch_id: int,
+    zone: str = INGEST_ZONE,
+    load_ts: datetime | None = None,
+    after_write: Callable[[str], None] | None = None,
+) -> LoadResult:
+    """Load fetched observations that never reached the topic (``API_RESPONSES`` columns).
+
+    Successful answers whose body is a valid observation are looked up in the facts by
+    coordinates and time. Those not found are loaded like messages, in the order of
+    ``response_id`` and stamped with the time of the request; several that agree in all
+    three count once. ``raw_answers`` keeps which answer each raw row came from. Loading
+    the same answers again therefore adds nothing.
+    """
+    state = wh.state()
+    if state.logged(source_id, source_batch_id):
+        return LoadResult(None, True, {})
+    with _Batch(wh, source_id, source_batch_id, load_ts, after_write, state) as batch:
+        return _load_missed_answers(batch, answers, zone)
+
+
+def _load_missed_answers(batch: _Batch, answers: DataFrame, zone: str) -> LoadResult:
+    spark = batch.wh.spark
+    good = answers.where("status = 200").dropDuplicates(["response_id"]).select(
+        "response_id", F.col("body").cast("binary").alias("value"), F.col("requested_at").alias("timestamp")
+    )
+    checked = stamp_ingest_time(inspect(good), zone).where(F.col("reason").isNull())
+    texts = raw_texts(F.col("payload"))
+    checked_path, missed_path = batch.staging(), batch.staging()
+    checked.select(
+        "response_id", "timestamp", "date_downloads", "time_downloads", *[texts[k].alias(f"raw_{k}") for k in REQUIRED_FIELDS], *OBSERVATION_COLUMNS
+    ).write.parquet(checked_path)
+    stored = spark.read.parquet(checked_path)
+
+    place_and_time = ["coord_lon", "coord_lat", "dt"]
+    landed = batch.visible(FACT_TABLE).select(*[F.col(c).alias(k) for c, k in zip(("longitude", "latitude", "time_calculation"), place_and_time)])
+    first = stored.groupBy(*place_and_time).agg(F.min("response_id").alias("response_id")).join(landed, place_and_time, "left_anti")
+    raw_last = batch.state.key(RAW_TABLE)
+    ids = number_rows(first.select("response_id").checkpoint(), ["response_id"], "id", start=raw_last)
+    stored.join(ids, "response_id").write.parquet(missed_path)
+    missed = spark.read.parquet(missed_path)
+
+    raw = missed.select(
+        "id", "date_downloads", "time_downloads",
+        *[F.col(f"raw_{k}").alias(k) for k in RAW_COLUMNS if k not in ("id", "date_downloads", "time_downloads")],
+    )
+    obs = missed.select("id", "date_downloads", "time_downloads", *OBSERVATION_COLUMNS)
+    _load_star(
+        batch, obs, lambda resolved, start: fact_rows(resolved, F.lit(start) + F.col("id") - F.lit(raw_last)),
+        also=[lambda: batch.write(RAW_TABLE, raw, key_start=raw_last), lambda: batch.write(ANSWERS_TABLE, missed.select("id", "response_id"))],
+        parallel=4,
+    )
+    added = batch.counts[RAW_TABLE][0]
+    batch.set_marks(FACT_TABLE, high_water=raw_last + added if added else batch.state.mark())
+    newest = missed.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    batch.about = {"records": added, "newest_record_at": newest}
+    return batch.commit()

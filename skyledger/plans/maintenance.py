@@ -1,4 +1,4 @@
-"""Keeping a warehouse quick to open and read while batches pile up."""
+"""Work on tables that are already loaded: merging small files, adding measures, undoing batches."""
 
 from __future__ import annotations
 
@@ -6,10 +6,14 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 from math import ceil
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions import json_values as J
+from skyledger.operators.validate import parse
 from skyledger.plans.load import run_together
-from skyledger.plans.warehouse import TABLES, State, Warehouse
+from skyledger.plans.warehouse import FACT_TABLE, RAW_TABLE, TABLES, State, Warehouse
+from skyledger.sources.topic import read_messages
 
 #: Files below this size are merged, into files of about the second size.
 SMALL_FILE = 32 << 20
@@ -66,7 +70,10 @@ def compact(
     try:
         run_together([lambda table=table: rewrite(table) for table in due], parallel)
         if due:
-            state = wh.publish(replace(state, folders=folders, newest_batch=batch_id))
+            # Merged facts count as measured only if all of them were.
+            old = set(state.folders.get(FACT_TABLE, [])) - set(folders.get(FACT_TABLE, []))
+            measured = [b for b in state.measured if b not in old] + [batch_id] * bool(old and old <= set(state.measured))
+            state = wh.publish(replace(state, folders=folders, measured=measured, newest_batch=batch_id))
     except BaseException:
         for table in written:
             wh.remove_own(f"{wh.path(table)}/batch_id={batch_id}")
@@ -78,3 +85,39 @@ def compact(
         )
         for table in TABLES
     ]
+
+
+def add_rain_and_gusts(wh: Warehouse, messages: DataFrame) -> None:
+    """Give the facts ``rain_1h`` and ``wind_gust``, which the load leaves out.
+
+    Rain is in the message alone, so raw rows are joined with ``messages`` (the topic) by
+    partition and offset; gusts are in the raw table's wind text. A value that is absent,
+    null or not a JSON number is null. Only facts without the two measures are rewritten,
+    in one commit, so running it again changes nothing.
+    """
+    state = wh.state()
+    due = [b for b in state.folders.get(FACT_TABLE, []) if b not in state.measured]
+    if not due:
+        return
+    facts = wh.read(FACT_TABLE, due).drop("rain_1h", "wind_gust")
+    raw = wh.read(RAW_TABLE, state=state).select("id", "partition", "offset", J.as_number(J.member(J.parse_strict(F.col("wind")), "$.gust")).alias("wind_gust"))
+    bodies = parse(read_messages(messages))
+    rain = bodies.select("partition", "offset", J.as_number(J.member(F.col("payload"), "$.rain['1h']")).alias("rain_1h")).where("rain_1h IS NOT NULL")
+    measures = raw.join(rain, ["partition", "offset"], "left").select(F.col("id").alias("weather_id"), "rain_1h", "wind_gust")
+    batch_id = wh.begin(state)
+    try:
+        wh.write(FACT_TABLE, facts.join(measures, "weather_id", "left"), batch_id)
+        folders = {**state.folders, FACT_TABLE: [b for b in state.folders[FACT_TABLE] if b not in due] + [batch_id]}
+        wh.publish(replace(state, folders=folders, measured=[*state.measured, batch_id], newest_batch=batch_id))
+    except BaseException:
+        wh.remove_own(f"{wh.path(FACT_TABLE)}/batch_id={batch_id}")
+        raise
+
+
+def roll_back(wh: Warehouse, version: int) -> None:
+    """Let every table stand as in an earlier version, keys and loaded batches included.
+
+    It is one commit: readers see all of it or none. Batches undone can be loaded again.
+    """
+    latest, earlier = wh.state(), wh.state(version)
+    wh.publish(replace(earlier, version=latest.version, newest_batch=latest.newest_batch))

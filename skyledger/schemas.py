@@ -26,6 +26,8 @@ API_RESPONSES = (
     "response_id bigint, location_id bigint, requested_at timestamp, status int, body string, elapsed_ms int"
 )
 
+FETCH_LOG = "fetch_id bigint, location_id bigint, requested_at timestamp, status int, elapsed_ms int"
+
 FACT = (
     "stage_fact_weather_id bigint, weather_id bigint, hash string, dim_date_id bigint, "
     "date_downloads date, dim_time_id bigint, time_downloads string, dim_coordinates_id bigint, "
@@ -37,6 +39,8 @@ FACT = (
     "feels_like double, temp_min double, temp_max double, pressure int, humidity int, "
     "visibility int, time_calculation bigint"
 )
+# Measures that are added to facts after their load.
+LATER_MEASURES = "rain_1h double, wind_gust double"
 FACT_COLUMNS = tuple(c.strip().split(" ")[0] for c in FACT.split(","))
 
 REJECTS = "value binary, partition int, offset bigint, timestamp timestamp, reason string"

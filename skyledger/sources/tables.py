@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.schemas import API_RESPONSES, LOCATIONS, RAW, TOPIC
+from skyledger.schemas import API_RESPONSES, FETCH_LOG, LOCATIONS, RAW, TOPIC
 
 SCHEMAS = {
     "topic_messages": TOPIC,
     "weather_history": RAW,
     "locations": LOCATIONS,
     "api_responses": API_RESPONSES,
+    "fetch_log": FETCH_LOG,
 }
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.sequence import number_rows
+from skyledger.plans.batches import reason_shares, record_reason_counts, stored_batches
 from skyledger.plans.jobs import facts
 from skyledger.plans.warehouse import COUNTED_TABLES, RAW_TABLE, Warehouse, work_root
 from skyledger.sources.tables import read_table
@@ -137,3 +138,21 @@ def catch_up_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     run_catch_up(wh, topic_stream(spark, f"{root}/source"), f"{root}/checkpoint")
     run_catch_up(wh, topic_stream(spark, f"{root}/source"), f"{root}/checkpoint")
     return facts(wh).select(*STREAM_COLUMNS)
+
+
+def stream_reject_reason_counts(spark: SparkSession, sf_dir: str, k: int = 10) -> DataFrame:
+    """Reject reasons of each micro-batch, as the topic arrives in ``k`` parts.
+
+    Each part is one micro-batch: it is counted before the next arrives.
+    """
+    root = _run_root(spark, "reasons")
+    stored = stored_batches(read_table(spark, sf_dir, "topic_messages"), k, f"{root}/cut")
+
+    def count(batch: DataFrame, number: int) -> None:
+        record_reason_counts(batch, number + 1, f"{root}/metrics")
+
+    for part in range(1, k + 1):
+        stored.where(F.col("batch") == part).drop("batch").write.mode("append").parquet(f"{root}/source")
+        arriving = topic_stream(spark, f"{root}/source").writeStream.foreachBatch(count)
+        arriving.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    return reason_shares(spark, f"{root}/metrics")
