@@ -39,18 +39,16 @@ def _fact_side_keys(dim: Dimension) -> list[Column]:
 
 def resolve_keys(obs: DataFrame, lookups: Mapping[str, DataFrame]) -> DataFrame:
     """Add ``<fact_key>`` for every dimension by an inner join on its natural key; NULL matches NULL."""
-    out = obs
+    keys = {dim.table: _fact_side_keys(dim) for dim in DIMENSIONS}
+    out = obs.select("*", *[k.alias(f"_k_{table}_{i}") for table, found in keys.items() for i, k in enumerate(found)])
     for dim in DIMENSIONS:
-        keys = _fact_side_keys(dim)
-        tmp = [f"_k_{dim.table}_{i}" for i in range(len(keys))]
-        members = [f"_m_{dim.table}_{i}" for i in range(len(keys))]
-        out = out.select("*", *[k.alias(t) for k, t in zip(keys, tmp)])
+        own = [f"_k_{dim.table}_{i}" for i in range(len(keys[dim.table]))]
+        members = [f"_m_{dim.table}_{i}" for i in range(len(own))]
         table = lookups[dim.table].select(
             *[F.col(c).alias(m) for c, m in zip(dim.key_columns, members)], F.col(dim.surrogate).alias(dim.fact_key)
         )
-        same = reduce(and_, [F.col(t).eqNullSafe(F.col(m)) for t, m in zip(tmp, members)])
-        out = out.join(table, same, "inner").drop(*tmp, *members)
-    return out
+        out = out.join(table, reduce(and_, [F.col(t).eqNullSafe(F.col(m)) for t, m in zip(own, members)]), "inner")
+    return out.select(*obs.columns, *[dim.fact_key for dim in DIMENSIONS])
 
 
 def fact_rows(resolved: DataFrame, fact_id: Column) -> DataFrame:

@@ -31,12 +31,13 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import INGEST_ZONE
-from skyledger.operators.dimensions import DIMENSIONS, new_members
+from skyledger.operators.dimensions import DIMENSIONS, Dimension, new_members
 from skyledger.operators.facts import fact_rows, lookup, resolve_keys
 from skyledger.operators.observations import OBSERVATION_COLUMNS
 from skyledger.operators.raw import with_raw_checks
@@ -257,12 +258,13 @@ def _load_star(
     """
     sys_ts = F.lit(batch.load_ts.isoformat(sep=" ")).cast("timestamp_ntz")  # text, so no time zone applies
 
-    def extend(dim):
+    def extend(dim: Dimension) -> None:
         start = batch.state.key(dim.table)
         added = new_members(dim, obs, batch.visible(dim.table), start).withColumn("sys_ts", sys_ts)
-        return lambda: batch.write(dim.table, added, key_start=start)
+        batch.write(dim.table, added, key_start=start)
 
-    run_together([*(also or []), *[extend(dim) for dim in DIMENSIONS]], parallel)
+    # Plans are made inside the tasks: for small batches that takes as long as running them.
+    run_together([*(also or []), *[partial(extend, dim) for dim in DIMENSIONS]], parallel)
     lookups = {dim.table: lookup(dim, batch.with_current(dim.table), obs) for dim in DIMENSIONS}
     fact_start = batch.state.key(FACT_TABLE)
     facts = fact_id(resolve_keys(obs, lookups), fact_start).withColumn("sys_ts", sys_ts)
