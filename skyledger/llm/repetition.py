@@ -78,11 +78,11 @@ def measure(text: bytes | None) -> tuple:
             break  # no longer n-gram can repeat
         if length in TOP_GRAM_LIMITS:
             bounds = np.flatnonzero(np.concatenate(([True], ~same, [True])))
-            top = np.argmax(np.diff(bounds))
-            copies = bounds[top + 1] - bounds[top]
-            if copies > 1:
-                first = order[bounds[top]]
-                share = copies * (ends[first + length] - ends[first]) / total
+            copies = np.diff(bounds)
+            if copies.max() > 1:
+                # Of equally frequent sequences, the longest in characters counts.
+                first = order[bounds[:-1][copies == copies.max()]]
+                share = copies.max() * (ends[first + length] - ends[first]).max() / total
                 top_share, worst_top = max(top_share, share), max(worst_top, share / TOP_GRAM_LIMITS[length])
             continue
         later = np.zeros(len(grams), bool)

@@ -187,14 +187,15 @@ def drop_near_duplicates(
     """
     digest = F.unhex(F.md5(F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))))
     key = F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), digest.alias("digest"))
-    keyed = docs.withColumn("_key", key)
-    groups = near_duplicate_groups(keyed, "_key", text_col, radius)
+    name = "_" * max(map(len, docs.columns)) + "key"  # longer than any column there is
+    keyed = docs.withColumn(name, key)
+    groups = near_duplicate_groups(keyed, name, text_col, radius)
     kept = staged(
-        groups.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias("_kept")).count(), "simhash-kept"
+        groups.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias(f"{name}_kept")).count(), "simhash-kept"
     )
-    match = F.col("_key") == F.col("_kept")
+    match = F.col(name) == F.col(f"{name}_kept")
     repeated = kept.where("count > 1")
     if repeated.isEmpty():
-        return keyed.join(kept, match, "left_semi").drop("_key")
+        return keyed.join(kept, match, "left_semi").drop(name)
     single = keyed.join(kept.where("count = 1"), match, "left_semi")
-    return single.unionByName(keyed.join(repeated, match, "left_semi").dropDuplicates(["_key"])).drop("_key")
+    return single.unionByName(keyed.join(repeated, match, "left_semi").dropDuplicates([name])).drop(name)

@@ -53,7 +53,7 @@ def add_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
     sequences; a null, empty or blank text has an empty fingerprint. Read the integers
     with ``hashes`` and ``positions``.
     """
-    step = f"_{name}"
+    step = "_" * max(map(len, [name, *df.columns])) + name  # longer than any column there is
     words = _words(F.coalesce(text_col, F.lit("")))
     out = df.withColumn(step, F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(PRIME))))
     length, power = 1, BASE

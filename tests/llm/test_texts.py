@@ -351,3 +351,17 @@ def test_pipeline_steps_take_odd_rows(spark, docs):
     digest = hashlib.sha256(prose(3, 60).encode()).hexdigest()
     unique = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert unique.where(F.sha2("text", 256) == digest).count() == 1
+
+
+def test_equally_frequent_pairs_count_by_their_length():
+    """The verdict doesn't depend on how words are hashed."""
+    words = ["a b"] * 3 + ["longest words"] * 3
+    text = " x1 ".join(w + f" y{i}" for i, w in enumerate(words)).encode()
+    share = repetition.measure(text)[5]
+    assert share >= 3 * len(b"longestwords") / len(text.replace(b" ", b""))
+
+
+def test_columns_with_names_like_working_ones_stay(spark):
+    docs = spark.createDataFrame([(1, "a b c", 7, 8)], "doc_id bigint, text string, _own int, _key int")
+    assert winnowing.add_fingerprint(docs, "text", "own").first()._own == 7
+    assert simhash.drop_near_duplicates(docs).first()._key == 8
