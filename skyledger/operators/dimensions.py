@@ -230,6 +230,19 @@ def build_dimension(dim: Dimension, obs: DataFrame, bucket_width: int = DEFAULT_
     return with_attributes(dim, numbered)
 
 
+def plain_decimal(text: Column) -> Column:
+    """A double's shortest text without an exponent: 1.5E-4 becomes 0.00015, 1.25E7 becomes 12500000.0."""
+    form = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign, lead, power = (F.regexp_extract(text, form, i) for i in (1, 2, 4))
+    digits = F.concat(lead, F.regexp_replace(F.regexp_extract(text, form, 3), "^0$", ""))
+    power = power.try_cast("int")
+    whole = F.rpad(F.substr(digits, F.lit(1), power + 1), power + 1, "0")
+    rest = F.substr(digits, power + 2)
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(text.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(text)
+
+
 def natural_key_text(dim: Dimension) -> Column:
     """The natural key as text joined by '|': integers in decimal, doubles in
     shortest round-trip form with a fractional digit, dates as yyyy-MM-dd."""
@@ -239,10 +252,7 @@ def natural_key_text(dim: Dimension) -> Column:
         kind = schema[name]
         col = F.col(name)
         if kind == "double":
-            text = col.cast("string")
-            # Very small and large values come with an exponent; a decimal writes them out.
-            plain = F.regexp_replace(text.cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
-            parts.append(F.when(text.contains("E"), plain).otherwise(text))
+            parts.append(plain_decimal(col.cast("string")))
         elif kind == "date":
             parts.append(F.date_format(col, "yyyy-MM-dd"))
         else:

@@ -498,9 +498,13 @@ def stale_locations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _snapshot_root(spark: SparkSession, folder: str) -> str:
+    """One place per input folder: each run's snapshot replaces the one before for all readers."""
+    return f"{work_root(spark)}/skyledger/snapshots/{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
+
+
 def json_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    # One place per input folder: each run's snapshot replaces the one before for all readers.
-    root = f"{work_root(spark)}/skyledger/snapshots/{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
+    root = _snapshot_root(spark, folder)
     SNAP.write_snapshot(SNAP.latest_observations(_fetched(spark, folder)), root)
     return SNAP.read_snapshot(spark, root)
 
@@ -512,8 +516,9 @@ def produce(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     """
     run = f"{work_root(spark)}/skyledger/produce-{uuid.uuid4().hex[:12]}"
     fetched = _fetched(spark, folder)
-    SNAP.write_snapshot(SNAP.latest_observations(fetched), f"{run}/snapshot")
-    PUB.publish_to_folder(SNAP.read_snapshot(spark, f"{run}/snapshot"), f"{run}/topic")
+    snapshot = _snapshot_root(spark, folder)
+    SNAP.write_snapshot(SNAP.latest_observations(fetched), snapshot)
+    PUB.publish_to_folder(SNAP.read_snapshot(spark, snapshot), f"{run}/topic")
     FETCH.failure_report(fetched).write.parquet(f"{run}/failures")
     return PUB.read_published(spark, f"{run}/topic"), spark.read.schema(FETCH.FAILURES).parquet(f"{run}/failures")
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.plans.load import load_messages
+from skyledger.plans.maintenance import compact, folders_in_use
 from skyledger.plans.warehouse import Warehouse
 from skyledger.schemas import TOPIC
 
@@ -40,11 +41,18 @@ def start_star_stream(
     available_now: bool = True,
     processing_time: str = "1 hour",
     after_write: Callable[[str], None] | None = None,
+    merge_after: int = 50,
 ) -> StreamingQuery:
-    """Start loading ``stream`` into ``wh``; progress is kept in ``checkpoint``."""
+    """Start loading ``stream`` into ``wh``; progress is kept in ``checkpoint``.
+
+    Small files are merged whenever a table consists of more than ``merge_after`` batches,
+    so reads and loads don't slow down while the stream goes on.
+    """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         load_messages(wh, batch, name, batch_id, star=star, after_write=after_write)
+        if folders_in_use(wh.state()) > merge_after:
+            compact(wh)
 
     writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

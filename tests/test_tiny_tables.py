@@ -74,9 +74,10 @@ def test_answer(spark, folder, name):
 def test_new_members_and_small_numbers(spark, folder):
     found = {(r.dimension, r.natural_key): r.surrogate for r in jobs.new_dimension_members(spark, folder).collect()}
     assert found[("dim_wind", "5|90")] == 2 and found[("dim_date", "2024-12-29")] == 3 and len(found) == 12
-    tiny = spark.createDataFrame([(0.0005, 12.5)], "longitude double, latitude double")
+    pairs = [(0.0005, 12.5), (1.5e25, -1.5e-20), (12345678.9, 1e7), (-1.25e-4, 0.0)]
     text = jobs.natural_key_text(jobs.BY_TABLE["dim_coordinates"])
-    assert tiny.select(text).first()[0] == "0.0005|12.5"
+    assert [r[0] for r in spark.createDataFrame(pairs, "longitude double, latitude double").coalesce(1).select(text).collect()] == [
+        "0.0005|12.5", "15" + "0" * 24 + ".0|-0." + "0" * 19 + "15", "12345678.9|10000000.0", "-0.000125|0.0"]
 
 
 def test_second_snapshot_replaces_the_first(spark, folder):
