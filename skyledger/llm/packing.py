@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.staging import staged
-from skyledger.llm.token_ids import token_encoder
+from skyledger.llm.token_ids import REMEMBERED, token_encoder
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
 #: Pieces that are ranked together.
 BUCKET_ROWS = 200_000
 _TEXTS_AT_ONCE = 1000
+#: Words that a process remembers when pieces carry their ids: sorting those needs the memory afterwards.
+REMEMBERED_WITH_IDS = 250_000
 
 
 def token_pieces(
@@ -47,7 +49,7 @@ def token_pieces(
     end, width = end_id.to_bytes(4, "little"), 4 * length
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = token_encoder(tokenizer)
+        encoder = token_encoder(tokenizer, REMEMBERED_WITH_IDS if with_ids else REMEMBERED)
         for whole in batches:
             for at in range(0, whole.num_rows, _TEXTS_AT_ONCE):
                 batch = whole.slice(at, _TEXTS_AT_ONCE)

@@ -26,7 +26,8 @@ _CLOSING = ".,;:!?)"
 class TokenEncoder:
     """Encodes texts with a tokenizer file, without added special tokens."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED):
+        self._remembered = remembered
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -68,8 +69,8 @@ class TokenEncoder:
 
         Closing marks after a letter or digit are tokens of their own.
         """
-        if len(known) > REMEMBERED:  # the words met first recur most
-            known = dict(islice(known.items(), REMEMBERED // 2))
+        if len(known) > self._remembered:  # the words met first recur most
+            known = dict(islice(known.items(), self._remembered // 2))
         new = set().union(*words).difference(known)
         stems, tails = {}, {}
         for word in new:
@@ -121,6 +122,6 @@ class TokenEncoder:
 
 
 @lru_cache(maxsize=2)
-def token_encoder(path: str) -> TokenEncoder:
+def token_encoder(path: str, remembered: int = REMEMBERED) -> TokenEncoder:
     """This process's encoder for a tokenizer file."""
-    return TokenEncoder(path)
+    return TokenEncoder(path, remembered)
