@@ -25,6 +25,8 @@ SEQUENCE_TOKENS = 1024
 END_ID = 0
 #: Pieces that are ranked together.
 BUCKET_ROWS = 200_000
+#: The same for pieces that carry their ids, at about 4 KB each.
+BUCKET_ROWS_WITH_IDS = 20_000
 _TEXTS_AT_ONCE = 1000
 #: Words that a process remembers when pieces carry their ids: sorting those needs the memory afterwards.
 REMEMBERED_WITH_IDS = 250_000
@@ -111,7 +113,8 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
     spark = pieces.sparkSession
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     slots = spark.createDataFrame(packing_slots(counts, length), "length bigint, first bigint, pieces bigint, sequence bigint, offset bigint")
-    buckets = max(1, ceil(sum(counts.values()) / BUCKET_ROWS))
+    together = BUCKET_ROWS_WITH_IDS if "ids" in pieces.columns else BUCKET_ROWS
+    buckets = max(1, ceil(sum(counts.values()) / together))
     keyed = pieces.withColumn("bucket", F.pmod(F.xxhash64("doc_id", "start"), F.lit(buckets)))
     earlier = Window.partitionBy("length").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     bases = keyed.groupBy("length", "bucket").count().select("length", "bucket", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("base"))
