@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.staging import staged
+from skyledger.llm.token_ids import byte_letters
 
 #: Words remembered by one process. Beyond it, the half met last is forgotten.
 REMEMBERED = 400_000
@@ -93,7 +94,7 @@ class TokenAligner:
         self._a = Tokenizer.from_file(a_path)
         self._a.encode_special_tokens = True  # their strings in a text are ordinary text
         self._b = SentencePieceProcessor(model_file=b_path)
-        alphabet = _byte_letters()
+        alphabet = byte_letters()
         tokens = [self._a.id_to_token(i) or "" for i in range(self._a.get_vocab_size())]
         self._a_bytes = [bytes(alphabet[c] for c in t) if set(t) <= alphabet.keys() else t.encode() for t in tokens]
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
@@ -187,13 +188,6 @@ class TokenAligner:
         return out
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letter that byte-level BPE files write for each byte: printable bytes stand for themselves."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [byte for byte in range(256) if byte not in plain]
-    return {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
-
-
 @lru_cache(maxsize=1)
 def _aligner(a_path: str, b_path: str) -> TokenAligner:
     return TokenAligner(a_path, b_path)

@@ -1,12 +1,16 @@
-"""Token ids of whole texts, with recurring words encoded once per process.
+"""Token ids of whole texts, as the ``tokenizers`` library gives them for a tokenizer file.
 
-The tokenizers used here never join characters across the start of a white-space run,
-so a text's ids are those of its words, each with the white space before it. Words
-recur, so most ids come from a dictionary; the library encodes the rest in batches.
+Byte-level BPE files are encoded by ``tiktoken``, which gives the same ids faster and remembers nothing between texts.
+
+For other files, recurring words are encoded once per process. Their tokenizers never
+join characters across the start of a white-space run, so a text's ids are those of its
+words, each with the white space before it. Words recur, so most ids come from a
+dictionary; the library encodes the rest in batches.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
@@ -23,11 +27,55 @@ _SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _CLOSING = ".,;:!?)"
 
 
-class TokenEncoder:
-    """Encodes texts with a tokenizer file, without added special tokens."""
+#: How the byte-level pre-tokenizer cuts a text into words.
+_BYTE_LEVEL_WORD = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+
+
+def byte_letters() -> dict[str, int]:
+    """The letter that byte-level BPE files write for each byte: printable bytes stand for themselves."""
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in plain]
+    return {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(others)}
+
+
+class ByteLevelEncoder:
+    """Encodes texts with a byte-level BPE file whose ids rise in the order of its merges."""
+
+    def __init__(self, path: str):
+        from tiktoken import Encoding
+
+        with open(path, encoding="utf-8") as file:
+            described = json.load(file)
+        special = {token["content"]: token["id"] for token in described["added_tokens"]}
+        letters = byte_letters()
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in described["model"]["vocab"].items() if token not in special}
+        self._encoding = Encoding(path, pat_str=_BYTE_LEVEL_WORD, mergeable_ranks=ranks, special_tokens=special)
+
+    @staticmethod
+    def reads(path: str) -> bool:
+        """Whether this class gives the library's ids for a tokenizer file."""
+        with open(path, encoding="utf-8") as file:
+            described = json.load(file)
+        cut, model = described["pre_tokenizer"] or {}, described["model"]
+        if described["normalizer"] or model.get("type") != "BPE" or cut.get("type") != "ByteLevel" or cut.get("add_prefix_space") or not cut.get("use_regex", True):
+            return False
+        if any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")):
+            return False
+        if any(token["single_word"] or token["lstrip"] or token["rstrip"] for token in described["added_tokens"]):
+            return False
+        merged = [model["vocab"]["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+        return merged == sorted(merged)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
+        encode = self._encoding.encode_to_numpy
+        return [encode(text or "", allowed_special="all").astype("<u4", copy=False).tobytes() for text in texts]
+
+
+class WordEncoder:
+    """Encodes texts with any tokenizer file that keeps words apart, without added special tokens."""
 
-    def __init__(self, path: str, remembered: int = REMEMBERED):
-        self._remembered = remembered
+    def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -69,8 +117,8 @@ class TokenEncoder:
 
         Closing marks after a letter or digit are tokens of their own.
         """
-        if len(known) > self._remembered:  # the words met first recur most
-            known = dict(islice(known.items(), self._remembered // 2))
+        if len(known) > REMEMBERED:  # the words met first recur most
+            known = dict(islice(known.items(), REMEMBERED // 2))
         new = set().union(*words).difference(known)
         stems, tails = {}, {}
         for word in new:
@@ -122,6 +170,6 @@ class TokenEncoder:
 
 
 @lru_cache(maxsize=2)
-def token_encoder(path: str, remembered: int = REMEMBERED) -> TokenEncoder:
+def token_encoder(path: str) -> ByteLevelEncoder | WordEncoder:
     """This process's encoder for a tokenizer file."""
-    return TokenEncoder(path, remembered)
+    return ByteLevelEncoder(path) if ByteLevelEncoder.reads(path) else WordEncoder(path)

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import context_mixing, license_scan, mixture, packing, repetition, simhash, token_counts, token_files, winnowing
-from skyledger.llm.token_ids import TokenEncoder
+from skyledger.llm.token_ids import ByteLevelEncoder, WordEncoder, token_encoder
 
 SCHEMA = "doc_id bigint, text string, source string, size string, bucket int, rank int"
 WORDS = "river stone wind cloud snow light morning valley bridge garden".split()
@@ -48,11 +48,13 @@ def texts_by_id(docs):
     return sorted((r.doc_id, r.text or "") for r in docs.collect() if r.doc_id is not None)
 
 
-@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_remembered_words_give_the_librarys_ids(name):
+@pytest.mark.parametrize(
+    ("encoder", "name"), [(ByteLevelEncoder, "byte_bpe_50k.json"), (WordEncoder, "byte_bpe_50k.json"), (WordEncoder, "word_bpe_49k.json")]
+)
+def test_encoders_give_the_librarys_ids(encoder, name):
     from tokenizers import Tokenizer
 
-    plain, quick = Tokenizer.from_file(tokenizer(name)), TokenEncoder(tokenizer(name))
+    plain, quick = Tokenizer.from_file(tokenizer(name)), encoder(tokenizer(name))
     rnd = random.Random(5)
     signs = [*"aAbB'sS1!,. \n\t\r<|>é中", "  ", "'ll", "<|endoftext|>", "́", " ", " ", "\x1c", "Word", " word"]
     texts = ["".join(rnd.choices(signs, k=rnd.randint(0, 14))) for _ in range(4000)] + [t or "" for t in odd_texts()]
@@ -60,6 +62,21 @@ def test_remembered_words_give_the_librarys_ids(name):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_byte_level_ids_of_every_kind_of_character():
+    from tokenizers import Tokenizer
+
+    path = tokenizer("byte_bpe_50k.json")
+    characters = [chr(i) for i in [*range(0x3100), *range(0xF900, 0x11000), *range(0x1D400, 0x1FB00)]]
+    texts = [f"a{c}b 1{c}2 .{c},  {c} \n{c}" for c in characters]
+    expected = [x.ids for x in Tokenizer.from_file(path).encode_batch_fast(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in token_encoder(path).encode(texts)] == expected
+
+
+def test_each_tokenizer_file_gets_an_encoder_that_reads_it():
+    assert isinstance(token_encoder(tokenizer("byte_bpe_50k.json")), ByteLevelEncoder)
+    assert isinstance(token_encoder(tokenizer("word_bpe_49k.json")), WordEncoder)
+
+
 def test_packing_places_every_id_once(docs):
     from tokenizers import Tokenizer
 
