@@ -1,4 +1,4 @@
-"""Hourly temperatures: regular series for each site, and comparison with nearby sites.
+"""Observation sites: regular hourly series, comparison with nearby sites, and the configured place of each.
 
 A site is an exact pair of longitude and latitude.
 """
@@ -8,13 +8,14 @@ from __future__ import annotations
 from itertools import product
 from math import pi, sin
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.calendar import epoch_hour
 
 SITE = ["longitude", "latitude"]
 EARTH_RADIUS_KM = 6371.0
+MILLIMETRE_KM = 1e-6
 
 
 def hourly_series(facts: DataFrame, longest_gap: int = 6) -> DataFrame:
@@ -40,10 +41,16 @@ def hourly_series(facts: DataFrame, longest_gap: int = 6) -> DataFrame:
     )
 
 
-def neighbouring_sites(sites: DataFrame, radius_km: float) -> DataFrame:
-    """All ordered pairs of different sites at most ``radius_km`` apart: ``SITE`` and ``near_*``.
+def _possible() -> Column:
+    """Whether a row's coordinates lie on the globe."""
+    return F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90)
+
 
-    Sites are points on a ball in space, where poles and the 180th meridian are nothing
+def pairs_within(sites: DataFrame, others: DataFrame, radius_km: float) -> DataFrame:
+    """Each row of ``sites`` with every row of ``others`` at most ``radius_km`` away.
+
+    The columns of ``others`` are named ``near_*``; ``distance_km`` is along the surface.
+    Places are points on a ball in space, where poles and the 180th meridian are nothing
     special. Space is cut into cubes as wide as the longest straight line between
     neighbours, so a site's neighbours lie in its own or an adjoining cube.
     """
@@ -51,14 +58,43 @@ def neighbouring_sites(sites: DataFrame, radius_km: float) -> DataFrame:
     lon, lat = F.radians("longitude"), F.radians("latitude")
     axes = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
     width = max(line, 1e-7)
-    placed = sites.select(*SITE, *[v.alias(a) for a, v in axes.items()]).select("*", *[F.floor(F.col(a) / width).alias(f"c{a}") for a in axes])
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.select("*", *[v.alias(a) for a, v in axes.items()]).select("*", *[F.floor(F.col(a) / width).alias(f"c{a}") for a in axes])
+
     around = F.array(*[F.struct(*[F.lit(d).alias(f"d{a}") for a, d in zip(axes, step, strict=True)]) for step in product((-1, 0, 1), repeat=3)])
-    others = placed.select(
-        *[F.col(c).alias(f"near_{c}") for c in (*SITE, *axes)], "cx", "cy", "cz", F.explode(around).alias("step")
-    ).select(*[f"near_{c}" for c in (*SITE, *axes)], *[(F.col(f"c{a}") + F.col(f"step.d{a}")).alias(f"c{a}") for a in axes])
+    near = placed(others).select(
+        *[F.col(c).alias(f"near_{c}") for c in (*others.columns, *axes)], "cx", "cy", "cz", F.explode(around).alias("step")
+    ).select(*[f"near_{c}" for c in (*others.columns, *axes)], *[(F.col(f"c{a}") + F.col(f"step.d{a}")).alias(f"c{a}") for a in axes])
     apart = sum(((F.col(a) - F.col(f"near_{a}")) ** 2 for a in axes), F.lit(0.0))
+    distance = F.asin(F.least(F.sqrt(apart) / 2, F.lit(1.0))) * (2 * EARTH_RADIUS_KM)
+    return placed(sites).join(near, ["cx", "cy", "cz"]).where(apart <= line * line).select(
+        *sites.columns, *[f"near_{c}" for c in others.columns], distance.alias("distance_km")
+    )
+
+
+def neighbouring_sites(sites: DataFrame, radius_km: float) -> DataFrame:
+    """All ordered pairs of different sites at most ``radius_km`` apart: ``SITE`` and ``near_*``."""
     other = (F.col("longitude") != F.col("near_longitude")) | (F.col("latitude") != F.col("near_latitude"))
-    return placed.join(others, ["cx", "cy", "cz"]).where(other & (apart <= line * line)).select(*SITE, "near_longitude", "near_latitude")
+    return pairs_within(sites.select(*SITE), sites.select(*SITE), radius_km).where(other).drop("distance_km")
+
+
+def configured_places(facts: DataFrame, locations: DataFrame, radius_km: float = 1.0) -> DataFrame:
+    """The configured place that each site of ``facts`` was fetched for: the nearest within ``radius_km``.
+
+    Of places whose distances differ by less than a millimetre, the one with the smallest
+    id is taken. Disabled places count; those without possible coordinates don't. A site
+    without a place keeps its row. ``observations`` counts the site's facts, and
+    ``last_dt`` is the time of the latest.
+    """
+    sites = facts.groupBy(*SITE).agg(F.count(F.lit(1)).alias("observations"), F.max("time_calculation").alias("last_dt")).checkpoint()  # read twice
+    points = locations.select(F.col("lon").alias("longitude"), F.col("lat").alias("latitude"), F.struct("location_id", "label", "enabled").alias("place"))
+    points = points.where(_possible()).groupBy(*SITE).agg(F.min("place").alias("place"))
+    near = pairs_within(sites.select(*SITE).where(_possible()), points, radius_km)
+    nearest = F.min("distance_km").over(Window.partitionBy(*SITE))
+    chosen = near.withColumn("nearest", nearest).where(F.col("distance_km") - F.col("nearest") < MILLIMETRE_KM)
+    matched = chosen.groupBy(*SITE).agg(F.min("near_place").alias("place"))
+    return sites.join(matched, SITE, "left").select(*SITE, "place.location_id", "place.label", "place.enabled", "observations", "last_dt")
 
 
 def neighbour_check(observations: DataFrame, radius_km: float = 500.0) -> DataFrame:
@@ -68,8 +104,7 @@ def neighbour_check(observations: DataFrame, radius_km: float = 500.0) -> DataFr
     left out. Neighbours are found among the sites, of which there are few, and only then
     joined with the hours.
     """
-    valid = observations.where(F.col("longitude").between(-180, 180) & F.col("latitude").between(-90, 90))
-    hours = valid.groupBy(*SITE, epoch_hour(F.col("dt")).alias("epoch_hour")).agg(F.avg("temperature").alias("temperature"))
+    hours = observations.where(_possible()).groupBy(*SITE, epoch_hour(F.col("dt")).alias("epoch_hour")).agg(F.avg("temperature").alias("temperature"))
     hours = hours.checkpoint()  # read three times
     pairs = neighbouring_sites(hours.select(*SITE).distinct(), radius_km)
     near = hours.select(F.col("longitude").alias("near_longitude"), F.col("latitude").alias("near_latitude"), "epoch_hour", F.col("temperature").alias("near"))

@@ -617,3 +617,8 @@ def neighbour_temperature_check(spark: SparkSession, folder: str, radius_km: flo
         F.col("coord_lon").alias("longitude"), F.col("coord_lat").alias("latitude"), "dt", F.col("main_temp").alias("temperature")
     )
     return SERIES.neighbour_check(seen, radius_km)
+
+
+def match_sites_to_locations(spark: SparkSession, folder: str, radius_km: float = 1.0) -> DataFrame:
+    """The configured place behind each site in a warehouse of history and topic."""
+    return SERIES.configured_places(facts(history_then_topic(spark, folder)), read_table(spark, folder, "locations"), radius_km)

@@ -21,6 +21,7 @@ from skyledger.plans.warehouse import COUNTED_TABLES, RAW_TABLE, Warehouse, work
 from skyledger.sources.tables import read_table
 from skyledger.streaming.star_stream import catch_up_run as run_catch_up
 from skyledger.streaming.star_stream import start_star_stream, topic_stream
+from skyledger.streaming.storms import start_storm_warnings, storm_warnings
 
 ROWS_PER_FILE = 1_000_000
 
@@ -156,3 +157,11 @@ def stream_reject_reason_counts(spark: SparkSession, sf_dir: str, k: int = 10) -
         arriving = topic_stream(spark, f"{root}/source").writeStream.foreachBatch(count)
         arriving.option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     return reason_shares(spark, f"{root}/metrics")
+
+
+def stream_storm_warnings(spark: SparkSession, sf_dir: str, least_fall: int = 6) -> DataFrame:
+    """Sharp falls in air pressure, found while the topic arrives in six parts."""
+    root = _run_root(spark, "storms")
+    per_run = write_arrivals(spark, read_table(spark, sf_dir, "topic_messages"), f"{root}/source", 6)
+    start_storm_warnings(topic_stream(spark, f"{root}/source", per_run), f"{root}/warnings", f"{root}/checkpoint", least_fall).awaitTermination()
+    return storm_warnings(spark, f"{root}/warnings")

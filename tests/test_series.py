@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from messages import encode, payload, records, utc
-from skyledger.operators.series import hourly_series, neighbour_check
+from skyledger.operators.series import configured_places, hourly_series, neighbour_check
 from skyledger.plans.batches import batch_numbers, dimension_growth, load_in_batches, load_latency, reason_shares, record_reason_counts
 from skyledger.plans.jobs import typed_records
 from skyledger.plans.warehouse import fresh_warehouse, work_root
@@ -58,6 +58,22 @@ def test_neighbours_across_the_date_line_and_the_pole(spark):
     }
 
 
+def test_sites_get_the_nearest_configured_place(spark):
+    seen = [(179.9999, 0.0, 5), (179.9999, 0.0, 9), (10.0, 90.0, 1), (20.0, 20.0, 1), (30.0, 30.0, 1), (200.0, 0.0, 1)]
+    facts = spark.createDataFrame(seen, "longitude double, latitude double, time_calculation bigint")
+    places = [  # id, latitude, longitude, label, enabled
+        (1, 0.0, -179.9999, "over the line", False), (2, 0.0, 179.991, "farther", True), (3, 90.0, -120.0, None, True),
+        (9, 20.0, 20.001, "east", True), (8, 20.0, 19.999, "west", True), (7, 20.0, 20.002, "far east", True), (8, 20.0, 19.999, "west", True),
+        (4, 30.0, 30.02, "2 km off", True), (5, None, 30.0, "nowhere", True), (6, 0.0, 200.0, "impossible", True),
+    ]
+    locations = spark.createDataFrame([(*p, DAY) for p in places], LOCATIONS)
+    assert {tuple(r) for r in configured_places(facts, locations).collect()} == {
+        (179.9999, 0.0, 1, "over the line", False, 2, 9), (10.0, 90.0, 3, None, True, 1, 1), (20.0, 20.0, 8, "west", True, 1, 1),
+        (30.0, 30.0, None, None, None, 1, 1), (200.0, 0.0, None, None, None, 1, 1),
+    }
+    assert configured_places(facts, locations.limit(0)).where("location_id IS NULL").count() == 5
+
+
 @pytest.fixture(scope="module")
 def topic(spark, tmp_path_factory):
     """Two partitions of five and one records; one record is delivered twice, one broken."""
