@@ -49,9 +49,14 @@ def inspect(records: DataFrame) -> DataFrame:
     pay only for what they select.
     """
     body = F.col("body")
-    payload = F.col("payload")
     decoded = J.compute_once(records, {"body": decoded_body(F.col("value"))})
-    staged = J.compute_once(decoded, {"payload": J.parse_strict(body)})
+    return inspect_payload(J.compute_once(decoded, {"payload": J.parse_strict(body)}))
+
+
+def inspect_payload(staged: DataFrame) -> DataFrame:
+    """The same for records that have their ``body`` and ``payload`` already."""
+    body = F.col("body")
+    payload = F.col("payload")
     is_object = F.when(body.isNotNull(), F.coalesce(payload.isNotNull() & J.starts_object(body), F.lit(False)))
     missing = F.array_compact(
         F.array(*[F.when(J.member(payload, f"$.{k}").isNull(), F.lit(k)) for k in REQUIRED_FIELDS])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.dimensions import DIMENSIONS, candidates
 from skyledger.operators.sequence import number_rows
 from skyledger.operators.validate import REASONS, inspect
-from skyledger.plans.load import load_messages
+from skyledger.plans.load import load_messages, run_together
 from skyledger.plans.warehouse import RAW_TABLE, Warehouse
 from skyledger.sources.topic import read_messages
 
@@ -47,6 +47,27 @@ def load_in_batches(wh: Warehouse, topic: DataFrame, k: int, source_id: str = "t
     wh.remove_own(folder)
 
 
+def load_side_by_side(wh: Warehouse, topic: DataFrame, loaders: int, batches: int = 2) -> None:
+    """Load the topic with several loaders at once, each with its own partitions and ``batches`` batches.
+
+    Loader ``i`` logs its batches as source ``loader_i``. If one fails, the others finish;
+    running this again then loads what is missing.
+    """
+    folder = wh.staging(0)
+    stored = stored_batches(topic, batches, folder)
+    partitions = sorted(r.partition for r in stored.select("partition").distinct().collect())
+
+    def work(loader: int) -> None:
+        own = stored.where(F.col("partition").isin(partitions[loader::loaders]))
+        for batch in range(1, batches + 1):
+            load_messages(wh, own.where(F.col("batch") == batch).drop("batch"), f"loader_{loader}", batch)
+
+    try:
+        run_together([partial(work, loader) for loader in range(min(loaders, len(partitions)))], loaders)
+    finally:
+        wh.remove_own(folder)
+
+
 def load_latency(wh: Warehouse, source_id: str = "topic_batches") -> DataFrame:
     """How long each batch's newest record waited until the load log committed it.
 

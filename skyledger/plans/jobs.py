@@ -10,6 +10,7 @@ a topic is reused by the reports over it within the same application.
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,12 @@ from skyledger.sources import snapshot as SNAP
 
 from skyledger.operators import validate as V
 from skyledger.operators.dimensions import BY_TABLE, DIMENSIONS, build_dimension, natural_key_text
+from skyledger.operators.repair import Repair
 from skyledger.operators.sequence import number_rows
 from skyledger.operators.stamp import stamp_ingest_time
 from skyledger.plans import maintenance as MAINTAIN
-from skyledger.plans.batches import batch_numbers, dimension_growth, load_in_batches, load_latency
-from skyledger.plans.load import load_messages, load_missed_answers, load_raw_rows
+from skyledger.plans.batches import batch_numbers, dimension_growth, load_in_batches, load_latency, load_side_by_side
+from skyledger.plans.load import load_messages, load_missed_answers, load_raw_rows, load_repaired_rejects
 from skyledger.plans.warehouse import (
     ANSWERS_TABLE,
     COUNTED_TABLES,
@@ -96,13 +98,18 @@ def history_then_topic(spark: SparkSession, folder: str) -> Warehouse:
     """A warehouse loaded from the landed history, then from the topic."""
     key = _version(spark, folder, "weather_history", "topic_messages")
     if key not in _WAREHOUSES:
-        wh = fresh_warehouse(spark, "incremental")
-        load_raw_rows(wh, read_table(spark, folder, "weather_history"), "weather_history", 0)
-        load_messages(wh, read_table(spark, folder, "topic_messages"), "topic_messages", 0)
-        _WAREHOUSES[key] = wh
+        _WAREHOUSES[key] = new_history_then_topic(spark, folder, "incremental")
     return _WAREHOUSES[key]
 
 
+def new_history_then_topic(spark: SparkSession, folder: str, name: str) -> Warehouse:
+    """The same in a warehouse of its own, for jobs that change what is loaded."""
+    wh = fresh_warehouse(spark, name)
+    load_raw_rows(wh, read_table(spark, folder, "weather_history"), "weather_history", 0)
+    load_messages(wh, read_table(spark, folder, "topic_messages"), "topic_messages", 0)
+    return wh
+
+
 def history_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     key = _version(spark, folder, "weather_history")
     if key not in _WAREHOUSES:
@@ -571,6 +578,46 @@ def backfill_missed_observations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def archive_old_months(spark: SparkSession, folder: str, before: date = date(2025, 4, 1)) -> DataFrame:
+    """Load history and topic, archive the months before ``before``, and count each month's rows where they now are."""
+    wh = new_history_then_topic(spark, folder, "archive")
+    MAINTAIN.archive_months(wh, before)
+    return MAINTAIN.rows_by_month(wh)
+
+
+#: The columns that both reports on added facts begin with, after their ids.
+_PLACED = [
+    "hash", "date_downloads", "time_downloads", "dim_date_id", "dim_time_id", "dim_coordinates_id", "dim_sun_light_id",
+    "dim_timezone_id", "dim_timezone_name_id", "dim_weather_descr_id", "dim_clouds_id", "dim_wind_id", "longitude", "latitude",
+]
+
+
+def _with_offsets(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Facts with the topic partition and offset of their message."""
+    return rows.join(wh.table(RAW_TABLE).select(F.col("id").alias("weather_id"), "partition", "offset"), "weather_id")
+
+
+def overlapping_loads(spark: SparkSession, folder: str, loaders: int = 3) -> DataFrame:
+    """The facts of a topic whose partitions were shared among ``loaders`` loads running at once."""
+    wh = fresh_warehouse(spark, "overlapping")
+    load_side_by_side(wh, read_table(spark, folder, "topic_messages"), loaders)
+    return _with_offsets(wh, facts(wh)).select(
+        "partition", "offset", "weather_id", *_PLACED, "sun_l_country", "sun_l_sunrise", "sun_l_sunset", "timezone", "timezone_name",
+        "weather_descr_id", "weather_main", "weather_description", "cloudiness", "wind_speed", "wind_direction", "temperature", "time_calculation",
+    )
+
+
+def reload_repaired_rejects(spark: SparkSession, folder: str, repair: Repair | None = None) -> DataFrame:
+    """Load the topic, mend its rejects, and give the facts that mended messages add."""
+    wh = fresh_warehouse(spark, "repaired")
+    load_messages(wh, read_table(spark, folder, "topic_messages"), "topic_messages", 0)
+    done = load_repaired_rejects(wh, "repaired_rejects", 0, repair)
+    return _with_offsets(wh, wh.read(FACT_TABLE, [done.batch_id])).select(
+        "weather_id", "partition", "offset", "stage_fact_weather_id", *_PLACED,
+        "sun_l_country", "timezone_name", "visibility", "temperature", "time_calculation",
+    )
+
+
 def add_rain_and_gusts(spark: SparkSession, folder: str) -> DataFrame:
     """All facts of history and topic, extended by rainfall and wind gusts."""
     wh = history_then_topic(spark, folder)

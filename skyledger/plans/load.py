@@ -22,7 +22,8 @@ Plan of a message batch, with one shuffle of the message payload:
    the new ones by first arrival.
 5. Facts join small per-batch lookups of each dimension; adaptive execution
    broadcasts them when their measured size allows.
-6. The load log is written last and commits the batch.
+6. The load log is written last and commits the batch. If another load committed in the
+   meantime, steps 3 to 6 are done again on top of it, with the messages as staged.
 """
 
 from __future__ import annotations
@@ -43,7 +44,8 @@ from skyledger.operators.observations import OBSERVATION_COLUMNS
 from skyledger.operators.raw import with_raw_checks
 from skyledger.operators.sequence import DEFAULT_BUCKET_WIDTH, bucket_bases, number_rows
 from skyledger.operators.stamp import stamp_ingest_time
-from skyledger.operators.validate import inspect, raw_texts
+from skyledger.operators.repair import Repair, mend
+from skyledger.operators.validate import inspect, inspect_payload, parse, raw_texts
 from skyledger.plans.warehouse import (
     ANSWERS_TABLE,
     COUNTED_TABLES,
@@ -52,6 +54,7 @@ from skyledger.plans.warehouse import (
     RAW_TABLE,
     REJECTS_TABLE,
     TABLES,
+    ConcurrentCommit,
     State,
     Warehouse,
     _now,
@@ -82,12 +85,24 @@ class _Batch:
         self.source_batch_id = source_batch_id
         self.load_ts = load_ts or _now()
         self.after_write = after_write
-        self.state: State = state or wh.state()
-        self.batch_id = wh.begin(self.state)
+        self.staged: list[str] = []
+        self._begin(state or wh.state())
+
+    def _begin(self, state: State) -> None:
+        self.state = state
+        self.batch_id = self.wh.begin(state)
         self.counts: dict[str, tuple[int, int | None, int | None]] = {}
         self.about: dict[str, object] = {}  # what the load log keeps of the batch as a whole
         self.written: list[str] = []
-        self.staged: list[str] = []
+
+    def start_over(self) -> None:
+        """Drop the rows written so far and go on from the latest version; staged rows stay."""
+        self._remove_written()
+        self._begin(self.wh.state())
+
+    def _remove_written(self) -> None:
+        for table in self.written:
+            self.wh.remove_own(f"{self.wh.path(table)}/batch_id={self.batch_id}")
 
     def write(self, table: str, df: DataFrame, key_start: int | None = None) -> int:
         """Append the batch's rows to a table; with ``key_start``, log the largest key written.
@@ -117,8 +132,7 @@ class _Batch:
         for path in self.staged:
             self.wh.remove_own(path)
         if failed:
-            for table in self.written:
-                self.wh.remove_own(f"{self.wh.path(table)}/batch_id={self.batch_id}")
+            self._remove_written()
 
     def set_marks(self, table: str, last_key: int | None = None, high_water: int | None = None) -> None:
         n, k, h = self.counts.get(table, (0, None, None))
@@ -224,7 +238,8 @@ def _landed_keys(batch: _Batch, ranges: list) -> DataFrame:
             found = True
     if not found:
         return batch.wh.spark.createDataFrame([], "partition int, offset bigint")
-    raw, rejects = (batch.visible(t).where(overlap).select("partition", "offset") for t in (RAW_TABLE, REJECTS_TABLE))
+    landed = batch.wh.read_all(RAW_TABLE, batch.state), batch.visible(REJECTS_TABLE)
+    raw, rejects = (rows.where(overlap).select("partition", "offset") for rows in landed)
     return raw.unionByName(rejects)
 
 
@@ -289,6 +304,9 @@ def load_messages(
     ``after_write(table)`` is called after each table write (progress hook).
     With ``star`` false only the raw table and rejects are written.
     ``parallel_writes`` bounds how many independent table writes run at once.
+
+    Several loads may run at the same time, from one application or many. Whoever
+    commits later numbers its rows after the others', so every key stays unique.
     """
     state = wh.state()
     if state.logged(source_id, source_batch_id):
@@ -305,11 +323,25 @@ def _load_messages(
     records = sum(r["records"] for r in ranges)
     partitions = shuffle_partitions(spark, records)
     width = bucket_width or bucket_width_for(records, partitions)
-    checked_path, bases_path = batch.staging(), batch.staging()
-    stage_messages(messages, _landed_keys(batch, ranges), zone, width, partitions).write.parquet(checked_path)
-    staged = spark.read.parquet(checked_path)
+    staged = landed = None
+    while not batch.state.logged(batch.source_id, batch.source_batch_id):
+        known = [batch.state.offsets.get(str(r["partition"])) for r in ranges]
+        if staged is None or known != landed:  # others may have landed the same records
+            path, landed = batch.staging(), known
+            stage_messages(messages, _landed_keys(batch, ranges), zone, width, partitions).write.parquet(path)
+            staged = spark.read.parquet(path)
+        try:
+            return _load_staged(batch, staged, ranges, star, parallel_writes)
+        except ConcurrentCommit:
+            batch.start_over()
+    return LoadResult(None, True, {})
+
+
+def _load_staged(batch: _Batch, staged: DataFrame, ranges: list, star: bool, parallel_writes: int) -> LoadResult:
+    """Number staged records after the latest keys, write them to all tables and commit."""
+    spark = batch.wh.spark
+    bases_path = batch.staging()
     rejects = staged.where(F.col("reason").isNotNull()).select("value", "partition", "offset", "timestamp", "reason")
-
     raw_last = batch.state.key(RAW_TABLE)
     staged_bases(staged, raw_last).write.parquet(bases_path)
     numbered = number_staged(staged, spark.read.parquet(bases_path))
@@ -425,25 +457,76 @@ def _load_missed_answers(batch: _Batch, answers: DataFrame, zone: str) -> LoadRe
     stored = spark.read.parquet(checked_path)
 
     place_and_time = ["coord_lon", "coord_lat", "dt"]
-    landed = batch.visible(FACT_TABLE).select(*[F.col(c).alias(k) for c, k in zip(("longitude", "latitude", "time_calculation"), place_and_time)])
+    landed = batch.wh.read_all(FACT_TABLE, batch.state).select(*[F.col(c).alias(k) for c, k in zip(("longitude", "latitude", "time_calculation"), place_and_time)])
     first = stored.groupBy(*place_and_time).agg(F.min("response_id").alias("response_id")).join(landed, place_and_time, "left_anti")
     raw_last = batch.state.key(RAW_TABLE)
     ids = number_rows(first.select("response_id").checkpoint(), ["response_id"], "id", start=raw_last)
     stored.join(ids, "response_id").write.parquet(missed_path)
     missed = spark.read.parquet(missed_path)
 
-    raw = missed.select(
+    _append_observations(batch, missed, also=[lambda: batch.write(ANSWERS_TABLE, missed.select("id", "response_id"))])
+    return batch.commit()
+
+
+def _append_observations(batch: _Batch, rows: DataFrame, also: list[Callable[[], object]] | None = None) -> int:
+    """Write stored observations, whose ids follow the largest raw id, to the raw table, dimensions and facts."""
+    raw_last = batch.state.key(RAW_TABLE)
+    raw = rows.select(
         "id", "date_downloads", "time_downloads",
         *[F.col(f"raw_{k}").alias(k) for k in RAW_COLUMNS if k not in ("id", "date_downloads", "time_downloads")],
+        *[c for c in ("partition", "offset") if c in rows.columns],
     )
-    obs = missed.select("id", "date_downloads", "time_downloads", *OBSERVATION_COLUMNS)
+    obs = rows.select("id", "date_downloads", "time_downloads", *OBSERVATION_COLUMNS)
     _load_star(
         batch, obs, lambda resolved, start: fact_rows(resolved, F.lit(start) + F.col("id") - F.lit(raw_last)),
-        also=[lambda: batch.write(RAW_TABLE, raw, key_start=raw_last), lambda: batch.write(ANSWERS_TABLE, missed.select("id", "response_id"))],
-        parallel=4,
+        also=[lambda: batch.write(RAW_TABLE, raw, key_start=raw_last), *(also or [])], parallel=4,
     )
     added = batch.counts[RAW_TABLE][0]
     batch.set_marks(FACT_TABLE, high_water=raw_last + added if added else batch.state.mark())
-    newest = missed.agg(F.unix_micros(F.max("timestamp"))).first()[0]
+    newest = rows.agg(F.unix_micros(F.max("timestamp"))).first()[0]
     batch.about = {"records": added, "newest_record_at": newest}
+    return added
+
+
+def load_repaired_rejects(
+    wh: Warehouse,
+    source_id: str,
+    source_batch_id: int,
+    repair: Repair | None = None,
+    zone: str = INGEST_ZONE,
+    load_ts: datetime | None = None,
+    after_write: Callable[[str], None] | None = None,
+) -> LoadResult:
+    """Load rejected messages that are usable once ``repair`` has mended them.
+
+    They leave the rejects in the same commit that adds them to the other tables, with the
+    next raw ids in (partition, offset) order. All other rejects stay as they are, so
+    loading again with the same repair adds nothing.
+    """
+    state = wh.state()
+    if state.logged(source_id, source_batch_id):
+        return LoadResult(None, True, {})
+    with _Batch(wh, source_id, source_batch_id, load_ts, after_write, state) as batch:
+        return _load_repaired_rejects(batch, repair or Repair(), zone)
+
+
+def _load_repaired_rejects(batch: _Batch, repair: Repair, zone: str) -> LoadResult:
+    spark = batch.wh.spark
+    rejects = batch.visible(REJECTS_TABLE)
+    objects = parse(rejects.drop("reason", "batch_id")).where("is_object").drop("is_object")
+    usable = stamp_ingest_time(inspect_payload(mend(objects, repair)), zone).where(F.col("reason").isNull())
+    texts = raw_texts(F.col("payload"))
+    checked_path, mended_path = batch.staging(), batch.staging()
+    key = ["partition", "offset"]
+    usable.select(
+        *key, "timestamp", "date_downloads", "time_downloads", *[texts[k].alias(f"raw_{k}") for k in REQUIRED_FIELDS], *OBSERVATION_COLUMNS
+    ).write.parquet(checked_path)
+    stored = spark.read.parquet(checked_path)
+    ids = number_rows(stored.select(*key), ["offset"], "id", start=batch.state.key(RAW_TABLE), leading=["partition"])
+    stored.join(ids, key).write.parquet(mended_path)
+    mended = spark.read.parquet(mended_path)
+    if _append_observations(batch, mended):
+        batch.write(REJECTS_TABLE, rejects.join(mended.select(*key), key, "left_anti"))
+        batch.counts[REJECTS_TABLE] = (0, None, None)  # rewritten, with none added
+        batch.about["replaced"] = {REJECTS_TABLE: [batch.batch_id]}
     return batch.commit()

@@ -1,9 +1,11 @@
-"""Work on tables that are already loaded: merging small files, adding measures, undoing batches."""
+"""Work on tables that are already loaded: merging files, adding measures, archiving months, undoing batches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import date
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -93,7 +95,7 @@ def add_rain_and_gusts(wh: Warehouse, messages: DataFrame) -> None:
     Rain is in the message alone, so raw rows are joined with ``messages`` (the topic) by
     partition and offset; gusts are in the raw table's wind text. A value that is absent,
     null or not a JSON number is null. Only facts without the two measures are rewritten,
-    in one commit, so running it again changes nothing.
+    in one commit, so running it again changes nothing. Archived facts stay as they are.
     """
     state = wh.state()
     due = [b for b in state.folders.get(FACT_TABLE, []) if b not in state.measured]
@@ -114,6 +116,65 @@ def add_rain_and_gusts(wh: Warehouse, messages: DataFrame) -> None:
         raise
 
 
+def archive_months(wh: Warehouse, before: date, after_write: Callable[[str], None] | None = None) -> None:
+    """Move raw rows and facts stamped before ``before``, the first day of a month, to the archive.
+
+    The archive keeps one folder for each month; ``Warehouse.read_all`` reads it together
+    with the table. Rows without a date stay, and so do dimensions and rejects. Only
+    folders that hold old rows are rewritten, and one commit moves everything, so readers
+    find each row once at any time. Later loads continue the keys and recognise archived
+    messages. ``after_write(table)`` is called after each table.
+    """
+    if before.day != 1:
+        raise ValueError(f"{before} is not the first day of a month")
+    state = wh.state()
+    archived = wh.begin(state)
+    kept = {False: archived + 1, True: archived + 2}  # facts with added measures stay apart
+    old = F.coalesce(F.col("date_downloads") < F.lit(before), F.lit(False))
+    folders, measured, written = dict(state.folders), state.measured, []
+
+    def write(table: str, rows: DataFrame, batch_id: int) -> None:
+        written.append(f"{wh.path(table)}/batch_id={batch_id}")
+        wh.write(table, rows, batch_id)
+        folders[table] = [*folders.get(table, []), batch_id]
+
+    try:
+        for table in (RAW_TABLE, FACT_TABLE):
+            due = [r.batch_id for r in wh.read(table, state=state).where(old).select("batch_id").distinct().collect()]
+            if not due:
+                continue
+            folders[table] = [b for b in folders[table] if b not in due]
+            months = wh.read(table, due).where(old).withColumn("month", F.date_format("date_downloads", "yyyy-MM"))
+            write(f"{table}_archive", months.hint("rebalance", "month"), archived)
+            for has_measures, batch_id in kept.items():
+                group = [b for b in due if (b in state.measured) == has_measures]
+                if group:
+                    write(table, wh.read(table, group).where(~old), batch_id)
+            if after_write:
+                after_write(table)
+        if written:
+            if kept[True] in folders.get(FACT_TABLE, []):
+                measured = [*measured, kept[True]]
+            wh.publish(replace(state, folders=folders, measured=measured, newest_batch=max(kept.values())))
+    except BaseException:
+        for path in written:
+            wh.remove_own(path)
+        raise
+
+
+def rows_by_month(wh: Warehouse) -> DataFrame:
+    """``month`` ('none' without a date), ``archived``, and how many ``raw_rows`` and ``facts`` are there."""
+    state = wh.state()
+    parts = [
+        wh.read(f"{table}{suffix}", state=state).select(
+            F.coalesce(F.date_format("date_downloads", "yyyy-MM"), F.lit("none")).alias("month"), F.lit(bool(suffix)).alias("archived"),
+            F.lit(int(table == RAW_TABLE)).alias("raw_rows"), F.lit(int(table == FACT_TABLE)).alias("facts"),
+        )
+        for table in (RAW_TABLE, FACT_TABLE) for suffix in ("", "_archive")
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("month", "archived").agg(F.sum("raw_rows").alias("raw_rows"), F.sum("facts").alias("facts"))
+
+
 def roll_back(wh: Warehouse, version: int) -> None:
     """Let every table stand as in an earlier version, keys and loaded batches included.
 
