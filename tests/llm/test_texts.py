@@ -330,7 +330,7 @@ def test_weights_fitted_to_training_texts_score_short_texts_better(spark, monkey
         return scores.where("held_out").agg(F.sum("score")).first()[0]
 
     fitted = held_out_score()
-    monkeypatch.setattr(context_mixing, "_fit", lambda texts, mixer: None)
+    monkeypatch.setattr(context_mixing, "_fit", lambda texts, codes, table: context_mixing.WEIGHTS)
     assert fitted > held_out_score()
 
 
