@@ -334,6 +334,14 @@ def test_weights_fitted_to_training_texts_score_short_texts_better(spark, monkey
     assert fitted > held_out_score()
 
 
+def test_every_training_text_moves_the_weights(spark):
+    codes = spark.sparkContext.broadcast(context_mixing.ContextMixer([(b"the", 9), (b"wind", 5)], 4, 1, 12))
+    for i in range(4):
+        texts = spark.createDataFrame([(prose(i, 50).encode(),)], "text binary")
+        _, weights = context_mixing._train(texts, codes)
+        assert np.isfinite(weights).all() and not np.allclose(weights, context_mixing.WEIGHTS)
+
+
 def test_code_tree_is_a_complete_code():
     tree = context_mixing.CodeTree(np.array([5.0, 1, 1, 8, 3, 40]))
     assert sum(2.0 ** -tree.depth) == 1
