@@ -3,6 +3,9 @@
 import json
 
 from messages import DROP, encode, payload, records
+from pyspark.sql import functions as F
+
+from skyledger.operators.observations import is_usual, read_usual
 from skyledger.operators.validate import enforce_not_null, inspect, require_fields, validate_messages
 
 
@@ -66,3 +69,25 @@ def test_typed_values(spark):
     assert r["reason"] is None
     assert r["clouds_all"] == 75 and r["wind_speed"] == 3.6 and r["dt"] == 1735462800
     assert [(c["id"], c["main"]) for c in r["conditions"]] == [(801, "Clouds"), (701, "Mist")]
+
+
+def test_values_that_only_look_right(spark):
+    """Each made-up value has the wrong type, or the right one in an unusual form."""
+    cases = [
+        ("name", "7", None), ("name", "true", None), ("name", "{}", None), ("name", "[]", None), ("name", "1e999", None),
+        ("name", '"7"', "7"), ("name", '"true"', "true"), ("name", '"{x"', "{x"), ("name", '""', ""),
+        ("main.temp", '"NaN"', None), ("main.temp", '"Infinity"', None), ("main.temp", '"1.5"', None), ("main.temp", "15e-1", 1.5),
+        ("dt", "1.0", None), ("dt", '"12"', 12), ("dt", "9223372036854775808", None), ("visibility", "2147483648", None),
+    ]
+    bodies = [encode(payload(**{path: "@"})).replace(b'"@"', text.encode()) for path, text, _ in cases]
+    rows = inspect(records(spark, bodies)).orderBy("offset").collect()
+    for (path, text, value), row in zip(cases, rows, strict=True):
+        assert row[path.replace(".", "_")] == value, (path, text)
+        assert row["bad"] == ([path] if value is None else []), (path, text)
+
+
+def test_usual_messages_are_read_in_one_pass(spark):
+    """Only unusual messages need every value judged on its own."""
+    bodies = [encode(payload()), encode(payload(rain={"1h": 0.5})), encode(payload(**{"clouds.all": "75"})), encode(payload(base=None))]
+    seen = records(spark, bodies).select("offset", read_usual(F.col("value").cast("string")).alias("seen"))
+    assert [r[0] for r in seen.orderBy("offset").select(is_usual(F.col("seen"))).collect()] == [True, True, False, False]
