@@ -213,8 +213,9 @@ def timezone_changes(accepted: DataFrame) -> DataFrame:
     per_offset = accepted.groupBy("name", "sys_country", "timezone").agg(
         F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"), F.count(F.lit(1)).alias("messages")
     )
-    moved = per_offset.groupBy("name", "sys_country").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    return per_offset.join(moved, ["name", "sys_country"], "left_semi").select(
+    # Counting beside the rows, not in a join with them, reads the messages once.
+    offsets = F.count(F.lit(1)).over(Window.partitionBy("name", "sys_country"))
+    return per_offset.withColumn("_n", offsets).where("_n > 1").select(
         "name", F.col("sys_country").alias("country"), "timezone", "first_dt", "last_dt", "messages"
     )
 
