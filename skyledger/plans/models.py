@@ -73,8 +73,9 @@ def temperature_forecast(observations: DataFrame, lags: int = 1) -> DataFrame:
     hashed 20% hold-out; ``holdout_mae`` and ``persistence_mae`` (repeating the
     previous temperature) on the hold-out are attached to every row.
     """
-    # Repeated payloads would tie and make the hold-out too easy.
-    observations = observations.groupBy("name", "sys_country", "dt").agg(F.avg("main_temp").alias("main_temp"))
+    # Repeated payloads would tie and make the hold-out too easy. The result is stored, since
+    # training, testing and forecasting would each parse all messages again.
+    observations = observations.groupBy("name", "sys_country", "dt").agg(F.avg("main_temp").alias("main_temp")).checkpoint()
     inputs = [f"lag{k}" for k in range(1, lags + 1)] + [f"gap{k}" for k in range(1, lags + 1)] + ["hod_sin", "hod_cos"]
     rows = _lagged(observations, lags).dropna(subset=inputs).withColumn(
         "_test", _held_out(F.concat_ws("|", "name", "sys_country", F.col("dt").cast("string")))

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from skyledger.plans.models import temperature_forecast
 from skyledger.plans.topic_reports import timezone_changes
 
 
@@ -28,3 +29,10 @@ def test_timezone_changes(counted):
     found = timezone_changes(rows).orderBy("timezone").collect()
     assert [tuple(r) for r in found] == [("Place 0", "RU", 0, 0, 49 * 3600, 50), ("Place 0", "RU", 3600, 50 * 3600, 99 * 3600, 50)]
     assert reads.value == 400
+
+
+def test_temperature_forecast(counted):
+    rows, reads = counted
+    found = temperature_forecast(rows).orderBy("name").collect()
+    assert [(r["name"], r["forecast_dt"]) for r in found] == [(f"Place {i}", 100 * 3600) for i in range(4)]
+    assert reads.value == 400
