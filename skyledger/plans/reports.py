@@ -66,9 +66,6 @@ def referential_integrity_check(wh: Warehouse) -> DataFrame:
          .select((F.col("count") - 1).alias("n"))),
     ]
     rows = [(name, df) for name, df in checks]
-    for dim in DIMENSIONS:
-        members = wh.table(dim.table)
-        rows.append((f"unresolved_{dim.table}", f.join(members, f[dim.fact_key] == members[dim.surrogate], "left_anti")))
     for dim in DIMENSIONS:
         members = wh.table(dim.table)
         dup = members.groupBy(*dim.key_columns).count().where("count > 1").select(F.col("count").alias("n"))
@@ -81,12 +78,23 @@ def referential_integrity_check(wh: Warehouse) -> DataFrame:
         else:
             parts.append(df.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
                 F.lit(name).alias("check_name"), "violations"))
-    out = parts[0]
-    for p in parts[1:]:
+    out = _unresolved_keys(wh, f)
+    for p in parts:
         out = out.unionByName(p)
     return out
 
 
+def _unresolved_keys(wh: Warehouse, facts: DataFrame) -> DataFrame:
+    """For each dimension, how many facts have a key that no member has; all counted in one pass over the facts."""
+    found = facts.select(*[dim.fact_key for dim in DIMENSIONS])
+    for dim in DIMENSIONS:
+        members = wh.table(dim.table).select(F.col(dim.surrogate).alias(f"_{dim.table}")).distinct()
+        found = found.join(members, F.col(dim.fact_key) == F.col(f"_{dim.table}"), "left")
+    counts = found.agg(*[F.count_if(F.col(f"_{dim.table}").isNull()).alias(dim.table) for dim in DIMENSIONS])
+    checks = [F.struct(F.lit(f"unresolved_{dim.table}").alias("check_name"), F.col(dim.table).alias("violations")) for dim in DIMENSIONS]
+    return counts.select(F.inline(F.array(*checks)))
+
+
 def raw_reject_reconciliation(wh: Warehouse, topic: DataFrame) -> DataFrame:
     """Records read against rows landed, rejected and redelivered, in one row."""
     read = topic.agg(
