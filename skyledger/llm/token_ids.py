@@ -1,6 +1,7 @@
 """Token ids of whole texts, as the ``tokenizers`` library gives them for a tokenizer file.
 
 Byte-level BPE files are encoded by ``tiktoken``, which gives the same ids faster and remembers nothing between texts.
+So are files that mark the ends of small-letter words, once each of a text's words is set apart by a space.
 
 For other files, recurring words are encoded once per process. Their tokenizers never
 join characters across the start of a white-space run, so a text's ids are those of its
@@ -13,7 +14,9 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from array import array
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import islice
 
@@ -169,7 +172,106 @@ class WordEncoder:
         return out
 
 
+class WordEndEncoder(WordEncoder):
+    """Encodes texts with a BPE file that ignores case and white space and marks the end of each word.
+
+    The space put after each word stands for that mark. The library itself tells how it
+    writes and cuts each character, once per process. Texts that have special tokens or
+    a character that it writes as several are encoded by their words.
+    """
+
+    _SUFFIX = "</w>"
+    _NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}, {"type": "Lowercase"}]
+    _WORD = "'s|'t|'re|'ve|'m|'ll|'d|[\\p{L}]+|[\\p{N}]|[^\\s\\p{L}\\p{N}]+"
+    _UNKNOWN, _SPACE, _LETTER, _NUMBER, _OTHER, _IRREGULAR = range(6)
+    #: The kind of a character, by the number of words it makes between two letters and between two marks.
+    _KINDS = {(2, 2): _SPACE, (1, 3): _LETTER, (3, 3): _NUMBER, (3, 1): _OTHER}
+
+    def __init__(self, path: str):
+        from tiktoken import Encoding
+
+        super().__init__(path)
+        with open(path, encoding="utf-8") as file:
+            described = json.load(file)
+        self._special = [token["content"] for token in described["added_tokens"]]
+        letters = byte_letters() | {" ": ord(" ")}
+        vocab = {re.sub(f"(?<=.){self._SUFFIX}$", " ", token): i for token, i in described["model"]["vocab"].items() if token not in self._special}
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocab.items()}
+        self._encoding = Encoding(path, pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self._kind = np.zeros(0x110000, np.uint8)
+        self._written = np.arange(0x110000, dtype="<u4")
+        self._meet(range(128))
+
+    @classmethod
+    def reads(cls, path: str) -> bool:
+        """Whether this class gives the library's ids for a tokenizer file."""
+        with open(path, encoding="utf-8") as file:
+            described = json.load(file)
+        model, vocab = described["model"], described["model"]["vocab"]
+        if model.get("type") != "BPE" or model.get("end_of_word_suffix") != cls._SUFFIX or model.get("dropout") or model.get("continuing_subword_prefix"):
+            return False
+        if (described["normalizer"] or {}).get("normalizers") != cls._NORMALIZERS:
+            return False
+        split, *level = (described["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
+        if split != {"type": "Split", "pattern": {"Regex": cls._WORD}, "behavior": "Removed", "invert": True}:
+            return False
+        if [(step["type"], step["add_prefix_space"], step["use_regex"]) for step in level] != [("ByteLevel", False, False)]:
+            return False
+        merged = [vocab["".join(pair if isinstance(pair, list) else pair.split(" "))] for pair in model["merges"]]
+        letters = byte_letters()
+        ends = [vocab.get(letter + cls._SUFFIX, len(vocab)) for letter in letters]
+        return merged == sorted(merged) and max(ends) < merged[0] and all(letter in vocab for letter in letters)
+
+    def _meet(self, characters: Iterable[int]) -> None:
+        """Ask the library how it writes these characters and what kind they are."""
+        cut = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        for code in characters:
+            written = self._tokenizer.normalizer.normalize_str(chr(code))
+            kind = self._IRREGULAR
+            if len(written) == 1 and unicodedata.category(chr(code)) != "Cn":
+                kind = self._KINDS[len(cut(f"a{written}a")), len(cut(f"!{written}!"))]
+                self._written[code] = ord(written)
+            self._kind[code] = kind
+
+    def _spaced(self, text: str) -> str | None:
+        """The text as the library writes it, with a space after each word; None if it has an irregular character."""
+        if text.isascii():
+            codes = np.frombuffer(f"{text}   ".encode(), np.uint8)
+        else:
+            codes = np.frombuffer(f"{unicodedata.normalize('NFC', text)}   ".encode("utf-32-le"), "<u4")
+        kind = self._kind.take(codes)
+        if codes.itemsize > 1:
+            if not kind.all():
+                self._meet(np.unique(codes[kind == self._UNKNOWN]).tolist())
+                kind = self._kind.take(codes)
+            if (kind == self._IRREGULAR).any():
+                return None
+        codes = self._written.take(codes).astype(codes.dtype)
+        begins = kind[1:] != kind[:-1]
+        begins |= kind[1:] == self._NUMBER
+        if "'" in text:
+            at = np.flatnonzero(codes == ord("'"))
+            at = at[(at == 0) | (kind[at - 1] != self._OTHER)]
+            after, then = codes[at + 1], codes[at + 2]
+            short = np.isin(after, list(b"stmd"))
+            long = np.isin(after, list(b"rv")) & (then == ord("e")) | (after == ord("l")) & (then == ord("l"))
+            begins[at[short | long]] = False
+            begins[at[short] + 1] = True
+            begins[at[long] + 2] = True
+        place = np.flatnonzero(begins) + 1
+        place = place[(kind[place] != self._SPACE) & (kind[place - 1] != self._SPACE)]
+        return str(np.insert(codes, place, ord(" ")).data, "ascii" if codes.itemsize == 1 else "utf-32-le")
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers; none for a null text."""
+        spaced = [None if any(token in text for token in self._special) else self._spaced(text) for text in (text or "" for text in texts)]
+        others = iter(super().encode([text for text, ready in zip(texts, spaced, strict=True) if ready is None]))
+        encode = self._encoding.encode_ordinary
+        return [next(others) if ready is None else array("I", encode(ready)).tobytes() for ready in spaced]
+
+
 @lru_cache(maxsize=2)
 def token_encoder(path: str) -> ByteLevelEncoder | WordEncoder:
     """This process's encoder for a tokenizer file."""
-    return ByteLevelEncoder(path) if ByteLevelEncoder.reads(path) else WordEncoder(path)
+    kinds = (ByteLevelEncoder, WordEndEncoder)
+    return next((kind for kind in kinds if kind.reads(path)), WordEncoder)(path)

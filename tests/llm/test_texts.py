@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm import context_mixing, license_scan, mixture, packing, repetition, simhash, token_counts, token_files, winnowing
-from skyledger.llm.token_ids import ByteLevelEncoder, WordEncoder, token_encoder
+from skyledger.llm.token_ids import ByteLevelEncoder, WordEncoder, WordEndEncoder, token_encoder
 
 SCHEMA = "doc_id bigint, text string, source string, size string, bucket int, rank int"
 WORDS = "river stone wind cloud snow light morning valley bridge garden".split()
@@ -49,7 +49,13 @@ def texts_by_id(docs):
 
 
 @pytest.mark.parametrize(
-    ("encoder", "name"), [(ByteLevelEncoder, "byte_bpe_50k.json"), (WordEncoder, "byte_bpe_50k.json"), (WordEncoder, "word_bpe_49k.json")]
+    ("encoder", "name"),
+    [
+        (ByteLevelEncoder, "byte_bpe_50k.json"),
+        (WordEncoder, "byte_bpe_50k.json"),
+        (WordEncoder, "word_bpe_49k.json"),
+        (WordEndEncoder, "word_bpe_49k.json"),
+    ],
 )
 def test_encoders_give_the_librarys_ids(encoder, name):
     from tokenizers import Tokenizer
@@ -72,6 +78,19 @@ def test_byte_level_ids_of_every_kind_of_character():
     assert [np.frombuffer(ids, "<u4").tolist() for ids in token_encoder(path).encode(texts)] == expected
 
 
+def test_files_that_mark_word_ends_are_encoded_without_remembering_words():
+    from tokenizers import Tokenizer
+
+    path = tokenizer("word_bpe_49k.json")
+    characters = [chr(i) for i in [*range(0x3100), *range(0xF900, 0x11000, 7), *range(0x1D400, 0x1FB00, 7)]]
+    texts = [f"a{c}b 1{c}2 .{c},  {c} \n{c}'s'lla" for c in characters]
+    expected = [x.ids for x in Tokenizer.from_file(path).encode_batch_fast(texts, add_special_tokens=False)]
+    encoder = token_encoder(path)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+    encoder.encode(["Some words of this text are new: qzxv blorptag"])
+    assert not any("blorptag" in word for word in encoder._after_space)
+
+
 def test_each_tokenizer_file_gets_an_encoder_that_reads_it():
     assert isinstance(token_encoder(tokenizer("byte_bpe_50k.json")), ByteLevelEncoder)
     assert isinstance(token_encoder(tokenizer("word_bpe_49k.json")), WordEncoder)
