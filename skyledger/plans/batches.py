@@ -32,9 +32,34 @@ def batch_numbers(topic: DataFrame, k: int) -> DataFrame:
     return numbered.join(starts, "partition").select("partition", "offset", batch.cast("int").alias("batch"))
 
 
+def consecutive_runs(topic: DataFrame, k: int) -> tuple[DataFrame, int]:
+    """``topic`` with its ``_run`` (0 to ``k - 1``), and how many different records it has.
+
+    Runs are equal parts of the records in (partition, offset) order. Only the first key
+    of each is looked up, so the messages themselves are neither joined nor moved.
+    """
+    keys = topic.select("partition", "offset").dropna().distinct().checkpoint()  # counted and numbered
+    n = keys.count()
+    starts = [-(-i * n // k) + 1 for i in range(1, k)]
+    numbered = number_rows(keys, ["offset"], "_rn", leading=["partition"]).where(F.col("_rn").isin(starts))
+    first = {r["_rn"]: (r["partition"], r["offset"]) for r in numbered.collect()}
+    run = F.lit(0)
+    for partition, offset in [first[start] for start in starts if start in first]:
+        later = (F.col("partition") > partition) | ((F.col("partition") == partition) & (F.col("offset") >= offset))
+        run = run + later.cast("int")
+    return topic.dropna(subset=["partition", "offset"]).withColumn("_run", run), n
+
+
 def stored_batches(topic: DataFrame, k: int, folder: str) -> DataFrame:
-    """``topic`` with its ``batch`` numbers, written to ``folder`` with one part for each batch."""
-    topic.join(batch_numbers(topic, k), ["partition", "offset"]).write.partitionBy("batch").parquet(folder)
+    """``topic`` with its ``batch`` numbers, written to ``folder`` with one part for each batch.
+
+    Messages find their batch by its first offset in their partition, so they aren't moved.
+    """
+    firsts = batch_numbers(topic, k).groupBy("partition", "batch").agg(F.min("offset").alias("first"))
+    starts = firsts.groupBy("partition").agg(F.collect_list(F.struct("batch", "first")).alias("_starts"))
+    begun = F.filter("_starts", lambda start: start["first"] <= F.col("offset"))
+    numbered = topic.dropna(subset=["offset"]).join(F.broadcast(starts), "partition").withColumn("batch", F.array_max(begun)["batch"])
+    numbered.drop("_starts").write.partitionBy("batch").parquet(folder)
     return topic.sparkSession.read.schema(f"{', '.join(f'{f.name} {f.dataType.simpleString()}' for f in topic.schema)}, batch int").parquet(folder)
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from messages import encode, payload, records, utc
 from skyledger.operators.series import configured_places, hourly_series, neighbour_check
-from skyledger.plans.batches import batch_numbers, dimension_growth, load_in_batches, load_latency, reason_shares, record_reason_counts
+from skyledger.plans.batches import batch_numbers, consecutive_runs, dimension_growth, load_in_batches, load_latency, reason_shares, record_reason_counts, stored_batches
 from skyledger.plans.jobs import typed_records
 from skyledger.plans.warehouse import fresh_warehouse, work_root
 from skyledger.schemas import FETCH_LOG, LOCATIONS
@@ -113,3 +113,18 @@ def test_reasons_of_a_repeated_batch_count_once(spark, topic):
     rows = {(r.batch, r.reason): tuple(r)[2:] for r in reason_shares(spark, folder).collect()}
     assert len(rows) == 12 and rows[1, "missing_field"] == (0, 4, 0.0, None)
     assert rows[2, "missing_field"] == (1, 2, 0.5, 0.5) and rows[3, "missing_field"] == (0, 0, 0.0, -0.5)
+
+
+def test_messages_are_cut_without_being_joined_to_their_numbers(spark, tmp_path):
+    keys = [(p, o) for p, n in ((0, 5), (1, 1), (3, 7)) for o in range(10, 10 + 3 * n, 3)]
+    topic = spark.createDataFrame([*keys, keys[4]], "partition int, offset bigint")  # one comes twice
+    for k in (1, 4, 20):
+        runs, n = consecutive_runs(topic, k)
+        assert n == len(keys)
+        assert sorted(tuple(r) for r in runs.distinct().collect()) == [(*key, i * k // n) for i, key in enumerate(keys)]
+        assert "Join" not in runs._jdf.queryExecution().optimizedPlan().toString()
+        stored = stored_batches(topic, k, f"{tmp_path}/{k}")
+        assert stored.count() == len(keys) + 1
+        assert {tuple(r) for r in stored.select("partition", "offset", "batch").collect()} == {
+            (r.partition, r.offset, r.batch) for r in batch_numbers(topic, k).collect()
+        }
