@@ -9,21 +9,22 @@ streaming load then reads that folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators.sequence import number_rows
-from skyledger.plans.batches import reason_shares, record_reason_counts, stored_batches
+from skyledger.plans.batches import consecutive_runs, reason_shares, record_reason_counts, stored_batches
 from skyledger.plans.jobs import facts
 from skyledger.plans.warehouse import COUNTED_TABLES, RAW_TABLE, Warehouse, work_root
 from skyledger.sources.tables import read_table
+from skyledger.sources.topic import RECORDS_PER_TASK
 from skyledger.streaming.star_stream import catch_up_run as run_catch_up
 from skyledger.streaming.star_stream import start_star_stream, topic_stream
 from skyledger.streaming.storms import start_storm_warnings, storm_warnings
 
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = RECORDS_PER_TASK
 
 STREAM_COLUMNS = (
     "weather_id", "stage_fact_weather_id", "hash", "dim_date_id", "dim_time_id", "dim_coordinates_id",
@@ -43,25 +44,26 @@ def _set_mtimes(spark: SparkSession, folder: str, seen: set[str], mtime_ms: int)
             seen.add(name)
 
 
-def write_arrivals(spark: SparkSession, topic: DataFrame, folder: str, files: int, first: int = 0,
-                   last: int | None = None, seen: set[str] | None = None) -> int:
-    """Append runs ``first..last-1`` of the topic, cut into ``files`` runs, one after another.
+def cut_topic(spark: SparkSession, topic: DataFrame, runs: int) -> tuple[DataFrame, int]:
+    """The topic stored in ``runs`` consecutive runs, and the number of files for each: one per ``ROWS_PER_FILE`` records."""
+    numbered, n = consecutive_runs(topic, runs)
+    cut = _run_root(spark, "runs")
+    numbered.write.partitionBy("_run").parquet(cut)
+    return spark.read.parquet(cut), max(1, ceil(n / runs / ROWS_PER_FILE))
 
-    Returns the number of files that hold one run: one per ``ROWS_PER_FILE`` records.
-    """
-    keys = number_rows(topic.select("partition", "offset").distinct(), ["offset"], "_rn", leading=["partition"])
-    n = keys.count()
-    runs = topic.join(keys, ["partition", "offset"]).withColumn(
-        "_run", F.floor((F.col("_rn") - 1) * F.lit(files) / F.lit(max(n, 1)))
-    )
-    cut = f"{_run_root(spark, 'runs')}"
-    runs.write.partitionBy("_run").parquet(cut)
-    per_run = max(1, ceil(n / files / ROWS_PER_FILE))
-    seen = set() if seen is None else seen
-    for i in range(first, files if last is None else last):
-        chunk = spark.read.parquet(cut).where(F.col("_run") == i).drop("_run", "_rn")
+
+def deliver(spark: SparkSession, cut: DataFrame, per_run: int, folder: str, runs: Iterable[int], seen: set[str]) -> None:
+    """Append some runs of a topic that was cut, one after another, each in ``per_run`` files."""
+    for i in runs:
+        chunk = cut.where(F.col("_run") == i).drop("_run")
         chunk.repartitionByRange(per_run, "partition", "offset").write.mode("append").parquet(folder)
         _set_mtimes(spark, folder, seen, 1_700_000_000_000 + i * 1000)
+
+
+def write_arrivals(spark: SparkSession, topic: DataFrame, folder: str, runs: int) -> int:
+    """Append the whole topic in ``runs`` runs; returns the number of files that hold one."""
+    cut, per_run = cut_topic(spark, topic, runs)
+    deliver(spark, cut, per_run, folder, range(runs), set())
     return per_run
 
 
@@ -129,13 +131,13 @@ def resume_stream(spark: SparkSession, sf_dir: str, stop_at_write: int = 25) ->
 def catch_up_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two scheduled runs: the older half of the topic, then the newer half once it has arrived."""
     root = _run_root(spark, "catchup")
-    topic = read_table(spark, sf_dir, "topic_messages")
+    cut, per_run = cut_topic(spark, read_table(spark, sf_dir, "topic_messages"), 4)
     wh = Warehouse(spark, f"{root}/warehouse")
     wh.init()
     seen: set[str] = set()
-    write_arrivals(spark, topic, f"{root}/source", 4, 0, 2, seen)
+    deliver(spark, cut, per_run, f"{root}/source", (0, 1), seen)
     run_catch_up(wh, topic_stream(spark, f"{root}/source"), f"{root}/checkpoint")
-    write_arrivals(spark, topic, f"{root}/source", 4, 2, 4, seen)
+    deliver(spark, cut, per_run, f"{root}/source", (2, 3), seen)
     run_catch_up(wh, topic_stream(spark, f"{root}/source"), f"{root}/checkpoint")
     run_catch_up(wh, topic_stream(spark, f"{root}/source"), f"{root}/checkpoint")
     return facts(wh).select(*STREAM_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skyledger.functions.calendar import epoch_hour
 from skyledger.operators.series import SITE
 from skyledger.operators.validate import inspect
+from skyledger.sources.topic import shuffle_partitions
 
 WARNINGS = "longitude double, latitude double, epoch_hour bigint, pressure int, fall bigint"
 HOURS_BEFORE = 3
@@ -41,8 +42,12 @@ def start_storm_warnings(stream: DataFrame, folder: str, checkpoint: str, least_
 
     Messages count however late they come, so the state keeps two numbers for each site
     and hour for good. On a large topic, keep it on disk with Spark's RocksDB state store.
+
+    Records are dealt to all tasks before they are parsed, which takes most of the time:
+    a micro-batch can come in a few files or topic partitions.
     """
-    seen = inspect(stream).where("reason IS NULL").select(
+    dealt = stream.repartition(shuffle_partitions(stream.sparkSession, 0), "partition", "offset")
+    seen = inspect(dealt).where("reason IS NULL").select(
         F.col("coord_lon").alias("longitude"), F.col("coord_lat").alias("latitude"), "dt", F.col("main_pressure").alias("pressure")
     )
 

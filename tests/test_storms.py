@@ -6,6 +6,7 @@ import pytest
 
 from messages import encode, payload, records
 from skyledger.plans.warehouse import work_root
+from skyledger.streaming import storms
 from skyledger.streaming.star_stream import topic_stream
 from skyledger.streaming.storms import pressure_falls, start_storm_warnings, storm_warnings
 
@@ -36,3 +37,13 @@ def test_warnings_do_not_depend_on_arrival(spark, backwards):
         records(spark, part).coalesce(1).write.mode("append").parquet(f"{root}/source")
         start_storm_warnings(topic_stream(spark, f"{root}/source"), f"{root}/warnings", f"{root}/checkpoint").awaitTermination()
     assert {(r.longitude, r.epoch_hour, r.pressure, r.fall) for r in storm_warnings(spark, f"{root}/warnings").collect()} == EXPECTED
+
+
+def test_records_are_dealt_to_all_tasks_before_parsing(spark, monkeypatch):
+    """A micro-batch of one file would otherwise be parsed by one task."""
+    root, parsed = f"{work_root(spark)}/tests/storms-{uuid.uuid4().hex}", []
+    records(spark, [encode(payload())]).coalesce(1).write.parquet(f"{root}/source")
+    inspect = storms.inspect
+    monkeypatch.setattr(storms, "inspect", lambda rows: parsed.append(rows) or inspect(rows))
+    start_storm_warnings(topic_stream(spark, f"{root}/source"), f"{root}/warnings", f"{root}/checkpoint").awaitTermination()
+    assert "RepartitionByExpression" in parsed[0]._jdf.queryExecution().analyzed().toString()
